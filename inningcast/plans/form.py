@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..operators import pitches as op
 from ..operators import windows as win
 from ..sources.tables import read_table
-from .lines import first_inning_halves
+from .lines import (BATTER_DAILY_LINES_SQL, FIRST_INNING_HALVES_CTE, PITCHER_GAME_LINES_SQL,
+                    first_inning_halves)
 
 PITCHER_COUNTS = ("hits_allowed", "walks", "strikeouts", "batters_faced", "runs_allowed")
 TEAM_COUNTS = ("runs_1st", "hits", "walks", "total_bases", "plate_appearances", "at_bats",
@@ -148,3 +149,89 @@ def team_rolling_form_job(spark: SparkSession, root: str) -> DataFrame:
 def team_lagged_offense_job(spark: SparkSession, root: str) -> DataFrame:
     """Leak-free club first-inning offense over the previous ten and seven games."""
     return team_lagged_offense(team_lines(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the tests.  Plain per-entity windows
+# give the same answer as the bucketed frames above on any data.
+
+_PW = "PARTITION BY pitcher ORDER BY game_date_start, game_pk"
+_TW = "PARTITION BY team ORDER BY game_date, game_pk"
+
+
+def _means(cols, suffix, frame):
+    return ",\n  ".join(f"avg({c}) OVER ({frame}) AS {c}{suffix}" for c in cols)
+
+
+PITCHER_ROLLING3_INCLUSIVE_SQL = f"""
+WITH g AS ({PITCHER_GAME_LINES_SQL})
+SELECT game_pk, pitcher, game_date_start,
+  {_means(PITCHER_COUNTS, "_rolling3", _PW + " ROWS BETWEEN 2 PRECEDING AND CURRENT ROW")}
+FROM g
+"""
+
+PITCHER_LAGGED_FORM_SQL = f"""
+WITH g AS ({PITCHER_GAME_LINES_SQL})
+SELECT game_pk, pitcher,
+  {_means(PITCHER_COUNTS, "_last5", _PW + " ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING")},
+  {_means(PITCHER_COUNTS, "_last3", _PW + " ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING")}
+FROM g
+"""
+
+PITCHER_LAGGED_RATES_SQL = f"""
+WITH g AS ({PITCHER_GAME_LINES_SQL}),
+r AS (SELECT *, CASE WHEN batters_faced = 0 THEN NULL ELSE strikeouts / batters_faced END AS k_ratio,
+        CASE WHEN batters_faced = 0 THEN NULL ELSE walks / batters_faced END AS bb_ratio FROM g)
+SELECT game_pk, pitcher,
+  avg(k_ratio) OVER ({_PW} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS k_pct,
+  avg(bb_ratio) OVER ({_PW} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS bb_pct
+FROM r
+"""
+
+BATTER_ROLLING_FORM_SQL = f"""
+WITH d AS ({BATTER_DAILY_LINES_SQL}),
+s AS (SELECT batter, game_date,
+  sum(hits) OVER w AS h, sum(walks) OVER w AS bb, sum(strikeouts) OVER w AS k,
+  sum(at_bats) OVER w AS ab, sum(plate_appearances) OVER w AS pa, sum(total_bases) OVER w AS tb
+  FROM d WINDOW w AS (PARTITION BY batter ORDER BY game_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT batter, game_date,
+  CASE WHEN ab = 0 THEN NULL ELSE h / ab END AS avg,
+  CASE WHEN pa = 0 THEN NULL ELSE (h + bb) / pa END AS obp,
+  CASE WHEN ab = 0 THEN NULL ELSE tb / ab END AS slg,
+  CASE WHEN pa = 0 THEN NULL ELSE k / pa END AS k_rate,
+  CASE WHEN pa = 0 THEN NULL ELSE bb / pa END AS bb_rate,
+  pa::BIGINT AS rolling_pa
+FROM s
+"""
+
+TEAM_ROLLING_FORM_SQL = f"""
+WITH {FIRST_INNING_HALVES_CTE},
+s AS (SELECT team, game_pk, game_date, avg(runs_1st) OVER w AS runs_rolling10,
+  sum(hits) OVER w AS h, sum(walks) OVER w AS bb, sum(strikeouts) OVER w AS k,
+  sum(at_bats) OVER w AS ab, sum(plate_appearances) OVER w AS pa, sum(total_bases) OVER w AS tb
+  FROM halves WINDOW w AS ({_TW} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT team, game_pk, game_date, runs_rolling10,
+  CASE WHEN pa = 0 THEN NULL ELSE (h + bb) / pa END AS obp,
+  CASE WHEN ab = 0 THEN NULL ELSE tb / ab END AS slg,
+  CASE WHEN pa = 0 THEN NULL ELSE k / pa END AS k_rate,
+  CASE WHEN pa = 0 THEN NULL ELSE bb / pa END AS bb_rate
+FROM s
+"""
+
+TEAM_LAGGED_OFFENSE_SQL = f"""
+WITH {FIRST_INNING_HALVES_CTE},
+m AS (SELECT team, game_pk,
+  avg(runs_1st) OVER w10 AS runs_last10, avg(runs_1st) OVER w7 AS runs_last7,
+  avg(hits) OVER w10 AS h, avg(walks) OVER w10 AS bb, avg(total_bases) OVER w10 AS tb,
+  avg(plate_appearances) OVER w10 AS pa, avg(at_bats) OVER w10 AS ab, avg(strikeouts) OVER w10 AS k
+  FROM halves WINDOW w10 AS ({_TW} ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING),
+                     w7 AS ({_TW} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)),
+r AS (SELECT *, CASE WHEN pa = 0 THEN NULL ELSE (h + bb) / pa END AS obp_team,
+  CASE WHEN ab = 0 THEN NULL ELSE tb / ab END AS slg_team FROM m)
+SELECT team, game_pk, runs_last10, runs_last7, obp_team, slg_team,
+  CASE WHEN pa = 0 THEN NULL ELSE k / pa END AS k_rate_team,
+  CASE WHEN pa = 0 THEN NULL ELSE bb / pa END AS bb_rate_team,
+  slg_team - CASE WHEN ab = 0 THEN NULL ELSE h / ab END AS iso_team,
+  obp_team + slg_team AS ops_team,
+  (obp_team + slg_team) / 2 AS woba_team
+FROM r
+"""
