@@ -86,14 +86,17 @@ def team_rolling_form(lines: DataFrame, n: int = 10) -> DataFrame:
     return team_frame(lines, cols, n - 1).select("team", "game_pk", "game_date", *cols)
 
 
-def team_lagged_offense(lines: DataFrame, long: int = 10, short: int = 7) -> DataFrame:
+def team_lagged_offense(lines: DataFrame, long: int = 10, short: int = 7,
+                        include_current: bool = False) -> DataFrame:
     """Means over the previous ``long`` (and ``short``) games, and rates from
     the long means.  Rates divide by the mean denominators; zero or null
-    gives null."""
+    gives null.  With ``include_current`` the frames end at the game itself:
+    the form a later date sees after that game."""
     names = {"runs_1st": "runs", "hits": "hits", "walks": "walks", "total_bases": "tb",
              "plate_appearances": "pa", "at_bats": "ab", "strikeouts": "k"}
-    cols = {f"_{names[c]}": win.mean_of(c, -long, -1) for c in TEAM_COUNTS}
-    cols[f"runs_last{short}"] = win.mean_of("runs_1st", -short, -1)
+    shift = 1 if include_current else 0
+    cols = {f"_{names[c]}": win.mean_of(c, -long + shift, -1 + shift) for c in TEAM_COUNTS}
+    cols[f"runs_last{short}"] = win.mean_of("runs_1st", -short + shift, -1 + shift)
     t = team_frame(lines, cols, long)
 
     def div(a, b):

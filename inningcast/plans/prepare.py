@@ -276,7 +276,7 @@ def pitcher_id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return out.select("pitcher", "idfg", "matched")
 
 
-def pair_halves(halves: DataFrame, fields: list[str]) -> DataFrame:
+def pair_halves(halves: DataFrame, fields: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per game having both halves: ``top_*`` and ``bot_*`` copies of
     ``fields`` and the whole-inning label.  An aggregate by game (one shuffle)
     rather than a self-join."""
@@ -288,7 +288,7 @@ def pair_halves(halves: DataFrame, fields: list[str]) -> DataFrame:
         aggs.append(F.max(F.when(is_bot, F.col(f))).alias(f"bot_{f}"))
     return (halves.groupBy("game_pk")
             .agg(F.min("game_date").alias("game_date"), F.count_if(is_top).alias("_nt"),
-                 F.count_if(is_bot).alias("_nb"), *aggs)
+                 F.count_if(is_bot).alias("_nb"), *[F.min(k).alias(k) for k in keep], *aggs)
             .filter((F.col("_nt") == 1) & (F.col("_nb") == 1))
             .withColumn("label", F.greatest("top_label", "bot_label"))
             .drop("_nt", "_nb"))

@@ -113,7 +113,11 @@ def slate_pitcher_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def resolved_slate(spark: SparkSession, root: str, day: dt.date = SLATE_DATE) -> DataFrame:
     """Slate halves with batting club code and starting pitcher id."""
-    h = slate_halves(spark, root, day)
+    return resolve_halves(spark, root, slate_halves(spark, root, day))
+
+
+def resolve_halves(spark: SparkSession, root: str, h: DataFrame) -> DataFrame:
+    """Add the batting club's code and id and the announced pitcher's id."""
     h = resolve.resolve_club(h, "team", read_table(spark, root, "team_aliases"),
                              read_table(spark, root, "teams"), code_out="team_code",
                              id_out="team_id")

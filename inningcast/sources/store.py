@@ -68,3 +68,18 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
         w = w.partitionBy(*partition_by)
     w.parquet(target)
     return target
+
+
+def next_version_path(spark: SparkSession, path: str) -> str:
+    """Folder for a new version whose commit marker the caller writes last."""
+    return version_path(path, max(_all_versions(spark, path), default=0) + 1)
+
+
+def latest_marked(spark: SparkSession, path: str, marker: str) -> str | None:
+    """Newest version folder holding ``marker`` (a file or folder written last)."""
+    fs, p, jvm = _fs(spark, path)
+    for v in reversed(_all_versions(spark, path)):
+        folder = version_path(path, v)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{marker}")):
+            return folder
+    return None
