@@ -36,6 +36,23 @@ MAX_ROUNDS = 500
 PATIENCE = 20
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cached copy with a partition count sized by the row count.
+
+    Iterative fits run several Spark jobs per iteration; sizing partitions
+    by rows keeps large inputs spread over the cluster and stops small ones
+    from paying per-task overhead on every round.
+    """
+    n = df.count() if rows is None else rows
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    out = df.coalesce(parts) if parts < current else df.repartition(parts) if parts > current else df
+    return out.cache()
+
+
 # Fills and vectors ------------------------------------------------------------
 
 def fit_fill(train: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -158,12 +175,12 @@ def patience_stop(losses: Sequence[float], patience: int = PATIENCE) -> tuple[in
 
 
 def select_rounds(fit: callable, losses_of: callable, max_rounds: int = MAX_ROUNDS,
-                  patience: int = PATIENCE, start: int = 40) -> tuple[int, list[float]]:
+                  patience: int = PATIENCE, start: int = 100) -> tuple[int, list[float]]:
     """Choose the round count by patience on validation losses.
 
     ``fit(r)`` returns models fitted with ``r`` rounds and ``losses_of`` their
-    (averaged) per-round validation losses.  Rounds double until the patience
-    rule stops inside the fitted range or the limit is reached.
+    (averaged) per-round validation losses.  A first fit of ``start`` rounds
+    usually lets the patience rule stop; otherwise the limit is fitted once.
     """
     r = min(start, max_rounds)
     while True:
@@ -172,7 +189,15 @@ def select_rounds(fit: callable, losses_of: callable, max_rounds: int = MAX_ROUN
         if stop is not None or r >= max_rounds:
             end = stop if stop is not None else len(losses)
             return best, losses[:end]
-        r = min(r * 2, max_rounds)
+        r = max_rounds
+
+
+def in_parallel(tasks: list[callable], workers: int | None = None) -> list:
+    """Run independent fits from driver threads so their Spark jobs share the
+    cluster (as ``CrossValidator(parallelism=...)`` does); results keep order."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=workers or max(len(tasks), 1)) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 
 
 def early_stopped_boosting(train: DataFrame, valid: DataFrame, step: float,

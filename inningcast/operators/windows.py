@@ -10,9 +10,9 @@ rows any task sees:
   that grows with the order (a month).  Offsets come from a window over that
   small table, the row numbers from windows over (entity, chunk).
 * :func:`bounded_frame` evaluates row frames that look back at most ``back``
-  rows.  Rows are cut into buckets of ``rows_per_bucket`` positions; the last
-  ``back`` rows of each bucket are copied into the next bucket as a halo, so
-  every frame is complete inside its bucket.
+  rows.  Rows are cut into buckets of ``rows_per_bucket`` positions; the
+  ``back`` rows before each bucket are copied into it as a halo, so every
+  frame is complete inside its bucket.
 * :func:`asof_last` carries the latest right-hand row to each left-hand row
   of the same entity, strictly earlier in time, with a two-level scan over the
   same buckets.
@@ -64,15 +64,16 @@ def bounded_frame(df: DataFrame, entity: Sequence[str], order: Sequence[str | Co
     partitioned and ordered already; the function adds its own
     ``rowsBetween(lo, hi)`` with ``-back <= lo <= hi <= 0``.
     """
-    if back > rows_per_bucket:
-        raise ValueError("frame reaches further back than one bucket")
     ent = list(entity)
     b = rows_per_bucket
     pos = entity_positions(df, ent, order, chunk)
-    halo = (F.col("_pos") % F.lit(b)) >= F.lit(b - back) if back > 0 else F.lit(False)
-    shifted = (pos
-               .withColumn("_shift", F.explode(F.when(halo, F.array(F.lit(0), F.lit(1)))
-                                                .otherwise(F.array(F.lit(0)))))
+    # A row at offset o in its bucket is needed by the bucket s ahead when
+    # o >= s * b - back; s = 0 is the row's own bucket.
+    reach = -(-back // b) if back > 0 else 0
+    offset = F.col("_pos") % F.lit(b)
+    shifts = F.filter(F.array(*[F.lit(s) for s in range(reach + 1)]),
+                      lambda s: offset >= s * F.lit(b) - F.lit(back))
+    shifted = (pos.withColumn("_shift", F.explode(shifts))
                .withColumn("_bucket", F.floor(F.col("_pos") / F.lit(b)) + F.col("_shift")))
     w = Window.partitionBy(*ent, "_bucket").orderBy("_pos")
     out = shifted.select("*", *[fn(w).alias(name) for name, fn in columns.items()])

@@ -41,9 +41,11 @@ def key_checks(pitches: DataFrame) -> F.Column:
     return ok & F.col("inning_topbot").isin(ev.TOP, ev.BOT)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, jvm = store._fs(spark, path)
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+def _table_exists(spark: SparkSession, path: str, month_col: str = "month") -> bool:
+    """True once any month partition has been committed (partition folders
+    appear only at job commit; dynamic overwrite writes no root marker)."""
+    fs, p, _ = store._fs(spark, path)
+    return fs.exists(p) and any(s.getPath().getName().startswith(f"{month_col}=") for s in fs.listStatus(p))
 
 
 def merge_into_months(spark: SparkSession, table: str, incoming: DataFrame, key: str = "pitch_seq",
@@ -54,7 +56,7 @@ def merge_into_months(spark: SparkSession, table: str, incoming: DataFrame, key:
     if not months:
         return
     rows = incoming
-    if _table_exists(spark, table):
+    if _table_exists(spark, table, month_col):
         current = spark.read.parquet(table).filter(F.col(month_col).isin(months))
         rows = current.select(*incoming.columns).unionByName(incoming)
     merged = win.latest_by(rows, [key], [order])

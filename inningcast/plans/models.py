@@ -26,6 +26,13 @@ from .lines import first_inning_halves
 from .training import BASE_FEATURES, stored_training_rows
 
 HALF_KEYS = ["game_pk", "inning_topbot"]
+
+
+def data_tag(root: str, cutoff: dt.date | None = None) -> str:
+    """Names saved models after the data they were fitted on."""
+    import hashlib
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    return tag + (f"-before-{cutoff.isoformat()}" if cutoff else "")
 METRIC_FIELDS = ["accuracy", "precision", "recall", "f1", "auc", "log_loss"]
 CUTOFF = prepare.TRAIN_CUTOFF
 
@@ -45,8 +52,8 @@ def encode_and_fill(train: DataFrame, others: Sequence[DataFrame],
         others = [prepare.apply_encoding(o, enc, gm).drop("seen") for o in others]
         feats = feats + ["pitcher_te"]
     fill = core.fit_fill(train, feats)
-    train = core.assemble(core.apply_fill(train, fill), feats)
-    others = [core.assemble(core.apply_fill(o, fill), feats) for o in others]
+    train = core.sized(core.assemble(core.apply_fill(train, fill), feats))
+    others = [core.sized(core.assemble(core.apply_fill(o, fill), feats)) for o in others]
     return train, others, feats, fill, enc, gm
 
 
@@ -213,13 +220,14 @@ def boosting_round_selection(spark: SparkSession, root: str) -> DataFrame:
     with that count and saved."""
     rows = time_positions(stored_training_rows(spark, root)).cache()
     n = rows.count()
-    folds = []
-    for _, tr, te in expanding_splits(rows, n):
-        f_tr, (f_te,), *_ = encode_and_fill(tr, [te])
-        folds.append((f_tr.cache(), f_te.cache()))
+    def prep(tr, te):
+        return lambda: tuple(encode_and_fill(tr, [te])[:2])
+
+    folds = [(f_tr, f_te) for f_tr, (f_te,) in
+             core.in_parallel([prep(tr, te) for _, tr, te in expanding_splits(rows, n)])]
 
     def fit(r):
-        return [core.fit_boosted(tr, r, 0.05) for tr, _ in folds]
+        return core.in_parallel([lambda tr=tr: core.fit_boosted(tr, r, 0.05) for tr, _ in folds])
 
     def losses_of(models):
         curves = [core.validation_losses(m, te) for m, (_, te) in zip(models, folds)]
@@ -243,27 +251,37 @@ def boosted_for_fold(tr: DataFrame, te: DataFrame, keys: Sequence[str], n_train:
     """Rounds chosen on the last 20% (in time) of the fold's training rows,
     then refitted on all of them."""
     fit_part, valid = tail_split(tr, pos_col, n_train)
-    rounds, _ = core.early_stopped_boosting(fit_part, valid, step)
+    rounds, _ = core.early_stopped_boosting(core.sized(fit_part), core.sized(valid), step)
     model = core.fit_boosted(tr, rounds, step)
     return scored(model, te, keys), model, rounds
 
 
-def validate(rows: DataFrame, keys: Sequence[str], prep, k: int = 5) -> list[tuple]:
-    """Calibrated logistic and boosted models on each expanding fold;
-    ``prep(train, test)`` fits the encoding and fill inside the fold."""
+def validate(rows: DataFrame, keys: Sequence[str], prep, k: int = 5, pos_col: str = "_pos") -> list[tuple]:
+    """Calibrated logistic and boosted models on each expanding fold, folds
+    fitted concurrently; ``prep(train, test)`` fits the encoding and fill
+    inside the fold.  Adds the unweighted mean over folds per model."""
     n = rows.count()
-    out = []
-    for i, tr, te in expanding_splits(rows, n, k):
-        f_tr, f_te = prep(tr, te)
-        f_tr, f_te = f_tr.cache(), f_te.cache()
-        n_tr, n_te = f_tr.count(), f_te.count()
-        cal = core.fit_calibrated_logistic(f_tr, keys)
-        s = cal.score(f_te.select(*keys, "label", core.FEATURES_COL), keys, "p_run")
-        out.append(fold_metrics("calibrated_logistic", str(i), n_tr, n_te, s))
-        s, _, _ = boosted_for_fold(f_tr, f_te, keys, n_tr)
-        out.append(fold_metrics("boosted_trees", str(i), n_tr, n_te, s))
-        f_tr.unpersist()
-        f_te.unpersist()
+
+    def run_fold(i, tr, te):
+        def task():
+            f_tr, f_te = prep(tr, te)
+            n_tr, n_te = f_tr.count(), f_te.count()
+            cal = core.fit_calibrated_logistic(f_tr, keys)
+            s = cal.score(f_te.select(*keys, "label", core.FEATURES_COL), keys, "p_run")
+            a = fold_metrics("calibrated_logistic", str(i), n_tr, n_te, s)
+            s, _, _ = boosted_for_fold(f_tr, f_te, keys, n_tr, pos_col=pos_col)
+            b = fold_metrics("boosted_trees", str(i), n_tr, n_te, s)
+            f_tr.unpersist()
+            f_te.unpersist()
+            return [a, b]
+        return task
+
+    out = [r for pair in core.in_parallel([run_fold(i, tr, te) for i, tr, te in
+                                           expanding_splits(rows, n, k, pos_col)]) for r in pair]
+    return with_means(out)
+
+
+def with_means(out: list[tuple]) -> list[tuple]:
     for name in ("calibrated_logistic", "boosted_trees"):
         mine = [r for r in out if r[0] == name]
         means = [None if any(r[4 + j] is None for r in mine) else sum(r[4 + j] for r in mine) / len(mine)
@@ -288,7 +306,7 @@ def train_half_inning_model(spark: SparkSession, root: str) -> DataFrame:
     on all rows and saved."""
     rows = time_positions(stored_training_rows(spark, root)).cache()
     result = validate(rows, HALF_KEYS, half_fold_prep)
-    fit_and_save_half_model(spark, rows, "half_inning")
+    fit_and_save_half_model(spark, rows, f"half_inning-{data_tag(root)}")
     return spark.createDataFrame(result, VALIDATION_SCHEMA)
 
 
@@ -343,7 +361,8 @@ def full_fold_prep(tr_halves: DataFrame, te_halves: DataFrame):
     te = paired_rows(prepare.apply_encoding(te_halves, enc, gm), feats)
     pf = paired_features(feats)
     fill = core.fit_fill(tr, pf)
-    return core.assemble(core.apply_fill(tr, fill), pf), core.assemble(core.apply_fill(te, fill), pf)
+    return (core.sized(core.assemble(core.apply_fill(tr, fill), pf)),
+            core.sized(core.assemble(core.apply_fill(te, fill), pf)))
 
 
 def game_positions(rows: DataFrame) -> DataFrame:
@@ -363,26 +382,24 @@ def train_full_inning_model(spark: SparkSession, root: str) -> DataFrame:
     halves = halves.join(both.select("game_pk"), "game_pk", "left_semi")
     rows = game_positions(halves).cache()
     n_games = rows.select("game_pk").distinct().count()
-    out = []
-    for i, (lo, hi) in enumerate(prepare.fold_bounds(n_games)):
-        tr = rows.filter(F.col("_gpos") < lo)
-        te = rows.filter((F.col("_gpos") >= lo) & (F.col("_gpos") < hi))
-        f_tr, f_te = full_fold_prep(tr, te)
-        f_tr, f_te = f_tr.cache(), f_te.cache()
-        n_tr, n_te = f_tr.count(), f_te.count()
-        cal = core.fit_calibrated_logistic(f_tr, ["game_pk"])
-        s = cal.score(f_te.select("game_pk", "label", core.FEATURES_COL), ["game_pk"], "p_run")
-        out.append(fold_metrics("calibrated_logistic", str(i), n_tr, n_te, s))
-        s, _, _ = boosted_for_fold(f_tr, f_te, ["game_pk"], n_tr, pos_col="_gpos")
-        out.append(fold_metrics("boosted_trees", str(i), n_tr, n_te, s))
-    for name in ("calibrated_logistic", "boosted_trees"):
-        mine = [r for r in out if r[0] == name]
-        means = [None if any(r[4 + j] is None for r in mine) else sum(r[4 + j] for r in mine) / len(mine)
-                 for j in range(len(METRIC_FIELDS))]
-        out.append((name, "mean", sum(r[2] for r in mine) // len(mine), sum(r[3] for r in mine) // len(mine),
-                    *means))
-    fit_and_save_full_model(spark, rows, "full_inning")
-    return spark.createDataFrame(out, VALIDATION_SCHEMA)
+
+    def run_fold(i, lo, hi):
+        def task():
+            tr = rows.filter(F.col("_gpos") < lo)
+            te = rows.filter((F.col("_gpos") >= lo) & (F.col("_gpos") < hi))
+            f_tr, f_te = full_fold_prep(tr, te)
+            n_tr, n_te = f_tr.count(), f_te.count()
+            cal = core.fit_calibrated_logistic(f_tr, ["game_pk"])
+            s = cal.score(f_te.select("game_pk", "label", core.FEATURES_COL), ["game_pk"], "p_run")
+            a = fold_metrics("calibrated_logistic", str(i), n_tr, n_te, s)
+            s, _, _ = boosted_for_fold(f_tr, f_te, ["game_pk"], n_tr, pos_col="_gpos")
+            return [a, fold_metrics("boosted_trees", str(i), n_tr, n_te, s)]
+        return task
+
+    out = [r for pair in core.in_parallel([run_fold(i, lo, hi) for i, (lo, hi) in
+                                           enumerate(prepare.fold_bounds(n_games))]) for r in pair]
+    fit_and_save_full_model(spark, rows, f"full_inning-{data_tag(root)}")
+    return spark.createDataFrame(with_means(out), VALIDATION_SCHEMA)
 
 
 def fit_and_save_full_model(spark: SparkSession, rows: DataFrame, name: str) -> str:
@@ -394,7 +411,7 @@ def fit_and_save_full_model(spark: SparkSession, rows: DataFrame, name: str) ->
     tr = paired_rows(prepare.apply_encoding(rows, enc, gm), feats)
     pf = paired_features(feats)
     fill = core.fit_fill(tr, pf)
-    tr = core.assemble(core.apply_fill(tr, fill), pf).cache()
+    tr = core.sized(core.assemble(core.apply_fill(tr, fill), pf))
     _, model, _ = boosted_for_fold(tr, tr.limit(0), ["game_pk"], n_games, pos_col="_gpos")
     return save_half_model(spark, name, model, pf, fill, enc, gm)
 

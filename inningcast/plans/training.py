@@ -75,9 +75,7 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
 def stored_training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Training rows materialised once in the shared store, so that repeated
     model fits read a short lineage instead of recomputing every window."""
-    path = session.run_path(spark, "training_halves")
-    training_rows(spark, root).write.parquet(path)
-    return spark.read.parquet(path)
+    return session.materialise(training_rows(spark, root), "training_halves")
 
 
 # Serving path -----------------------------------------------------------------
@@ -103,6 +101,8 @@ def serving_rows(spark: SparkSession, root: str, slate: DataFrame) -> DataFrame:
     season.
     """
     pform, toff = form_after_games(spark, root)
+    pform = session.materialise(pform, "pitcher_form_after_games")
+    toff = session.materialise(toff, "club_form_after_games")
     s = slate.withColumn("season", F.year("game_date")).withColumn("inning", F.lit(1)) \
         .withColumn("is_home_team", ev.is_home_batting())
     s = win.asof_last(s, pform, ["pitcher"], ["game_id", "inning_topbot"], "game_date",

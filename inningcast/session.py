@@ -21,7 +21,7 @@ _local_scratch: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app: str = "inningcast",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create or fetch a session with the settings the jobs assume.
 
     AQE is on so that shuffle partitions coalesce and skewed joins split at
@@ -31,6 +31,7 @@ def build_session(master: str | None = None, app: str = "inningcast",
     if master:
         builder = builder.master(master)
     builder = (builder
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
@@ -85,3 +86,16 @@ def table_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """Location unique to one call, for outputs that must not collide."""
     return "/".join([store_root(spark), "runs", uuid.uuid4().hex, *parts])
+
+
+def materialise(df, name: str):
+    """Write ``df`` under a fresh folder of the store and read it back.
+
+    Cuts the lineage of long plans (as-of joins feeding model scoring, many
+    fits over one table) so that later stages plan and recover from a short
+    lineage; the folder lives in the shared store, never on a worker's disk.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
