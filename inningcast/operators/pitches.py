@@ -21,12 +21,12 @@ from ..functions import events as ev
 def unique_pitches(pitches: DataFrame, cluster: Sequence[str] = ("game_pk",)) -> DataFrame:
     """One row per pitch_seq, hash-partitioned by ``cluster``.
 
-    ``pitch_seq`` determines every other column, so adding the cluster keys to
-    the dedup key changes nothing but lets later aggregations by those keys
-    reuse the same shuffle.
+    Rows that share a ``pitch_seq`` are identical copies, so a ``distinct``
+    over the projected columns keeps one of each; it is a hash aggregate
+    over the columns, and it runs after a shuffle on the cluster keys, which
+    the aggregation that follows reuses instead of shuffling again.
     """
-    keys = list(cluster)
-    return pitches.repartition(*keys).dropDuplicates(keys + ["pitch_seq"])
+    return pitches.repartition(*cluster).distinct()
 
 
 def first_inning(pitches: DataFrame) -> DataFrame:
