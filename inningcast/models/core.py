@@ -65,6 +65,13 @@ def apply_fill(df: DataFrame, fill: dict[str, float]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(v)) for c, v in fill.items()})
 
 
+def align(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add any model feature the rows lack as a null column, so that the
+    fitted fill supplies it and the vector keeps the model's order."""
+    missing = [c for c in columns if c not in df.columns]
+    return df.withColumns({c: F.lit(None).cast("double") for c in missing}) if missing else df
+
+
 def assemble(df: DataFrame, columns: Sequence[str], out: str = FEATURES_COL) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=out).transform(df)
 

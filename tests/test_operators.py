@@ -189,3 +189,28 @@ def test_event_flags_null_and_case(spark):
     out = df.select(ev.is_hit().alias("h"), ev.is_walk().alias("w"), ev.total_bases().alias("tb"),
                     ev.is_plate_appearance().alias("pa")).collect()
     assert [tuple(r) for r in out] == [(0, 0, 0, 0), (0, 0, 0, 1), (0, 1, 0, 1), (1, 0, 3, 1)]
+
+
+def test_independent_total(spark):
+    df = spark.createDataFrame([(0.5, 0.5), (0.0, 0.2), (None, 0.3)], "a double, b double")
+    out = [r.t for r in df.select(dec.independent_total("a", "b").alias("t")).collect()]
+    assert out[0] == pytest.approx(0.75) and out[1] == pytest.approx(0.2) and out[2] is None
+
+
+def test_encoding_json_and_csv_roundtrip(spark, tmp_path):
+    from inningcast.sources import files
+    p = tmp_path / "enc.json"
+    p.write_text('{"mapping": {"123": 0.25, "456": 1.0}, "global_mean": 0.5797}')
+    enc, gm = files.read_encoding_json(spark, str(p))
+    assert gm == 0.5797 and sorted(tuple(r) for r in enc.collect()) == [(123, 0.25), (456, 1.0)]
+    df = spark.createDataFrame([(1, 0.5, "2024-05-01"), (0, None, "2024-05-02")], "label int, x double, d string")
+    files.write_csv(df, str(tmp_path / "t.csv"))
+    back = files.read_labelled_csv(spark, str(tmp_path / "t.csv"), date_columns=("d",))
+    assert sorted(tuple(r) for r in back.collect()) == [(0, None, dt.date(2024, 5, 2)), (1, 0.5, dt.date(2024, 5, 1))]
+
+
+def test_align_adds_missing_features(spark):
+    from inningcast.models import core
+    df = spark.createDataFrame([(1.0,)], "a double")
+    out = core.apply_fill(core.align(df, ["a", "b"]), {"a": 0.0, "b": 0.0})
+    assert tuple(out.first()) == (1.0, 0.0)
