@@ -161,7 +161,7 @@ def fit_boosted(train: DataFrame, rounds: int, step: float, depth: int = 5,
                 seed: int = SEED) -> GBTClassificationModel:
     return GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", maxIter=rounds, stepSize=step,
                          maxDepth=depth, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                         seed=seed, lossType="logistic").fit(train)
+                         seed=seed, lossType="logistic", cacheNodeIds=True).fit(train)
 
 
 def validation_losses(model: GBTClassificationModel, valid: DataFrame) -> list[float]:
@@ -182,7 +182,7 @@ def patience_stop(losses: Sequence[float], patience: int = PATIENCE) -> tuple[in
 
 
 def select_rounds(fit: callable, losses_of: callable, max_rounds: int = MAX_ROUNDS,
-                  patience: int = PATIENCE, start: int = 100) -> tuple[int, list[float]]:
+                  patience: int = PATIENCE, start: int = 2 * PATIENCE) -> tuple[int, list[float]]:
     """Choose the round count by patience on validation losses.
 
     ``fit(r)`` returns models fitted with ``r`` rounds and ``losses_of`` their
