@@ -120,3 +120,39 @@ def serving_rows(spark: SparkSession, root: str, slate: DataFrame) -> DataFrame:
 def slate_on(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     from .schedule import resolved_slate
     return resolved_slate(spark, root, day).withColumn("game_date", F.lit(day))
+
+
+def serving_training_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Check that the serving path reproduces the training features.
+
+    Every past half is scored as if it were on a slate of its own date:
+    pitcher and club form from the as-of path, season figures and context as
+    in training.  Halves whose starter or batting club played another game
+    on the same date are left out (training counts that earlier game, a
+    morning slate cannot).  One row per feature: halves compared, halves
+    with equal values (both null counts as equal) and the largest gap.
+    """
+    rows = session.materialise(training_rows(spark, root), "agreement_training_rows")
+    pitcher_days = (op.pitcher_game_lines(read_table(spark, root, "pitches"))
+                    .groupBy("pitcher", F.col("game_date_start").alias("game_date"))
+                    .agg(F.count(F.lit(1)).alias("_pg")))
+    club_days = rows.groupBy("team", "game_date").agg(F.countDistinct("game_pk").alias("_tg"))
+    single = (rows.join(pitcher_days, ["pitcher", "game_date"], "left")
+              .join(club_days, ["team", "game_date"], "left")
+              .filter((F.coalesce("_pg", F.lit(1)) <= 1) & (F.col("_tg") <= 1))
+              .drop("_pg", "_tg"))
+    slate = single.select(F.col("game_pk").alias("game_id"), "inning_topbot", "game_date",
+                          F.col("team").alias("team_code"), "pitcher")
+    served = serving_rows(spark, root, slate)
+    both = single.alias("t").join(served.alias("s"), (F.col("t.game_pk") == F.col("s.game_id"))
+                                  & (F.col("t.inning_topbot") == F.col("s.inning_topbot")))
+    stats = []
+    for c in BASE_FEATURES:
+        a, b = F.col(f"t.{c}").cast("double"), F.col(f"s.{c}").cast("double")
+        same = a.eqNullSafe(b) | (F.abs(a - b) <= F.lit(1e-9))
+        stats += [F.count_if(same).alias(f"e_{c}"), F.max(F.abs(a - b)).alias(f"d_{c}")]
+    wide = both.agg(F.count(F.lit(1)).alias("_n"), *stats)
+    stack = ", ".join(f"'{c}', e_{c}, d_{c}" for c in BASE_FEATURES)
+    return wide.selectExpr("_n AS compared", f"stack({len(BASE_FEATURES)}, {stack}) AS (feature, equal, max_gap)") \
+        .select("feature", F.col("compared").cast("bigint").alias("compared"),
+                F.col("equal").cast("bigint").alias("equal"), "max_gap")

@@ -76,3 +76,11 @@ def test_fill_uses_training_means_only(spark):
     fill = core.fit_fill(train, ["x"])
     assert fill == {"x": 2.0}
     assert [r.x for r in core.apply_fill(other, fill).collect()] == [2.0, 100.0]
+
+
+def test_serving_path_reproduces_training_features(spark, small_root):
+    from inningcast.plans import training
+    rows = training.serving_training_agreement(spark, small_root).collect()
+    assert {r.feature for r in rows} == set(training.BASE_FEATURES)
+    assert rows[0].compared > 0
+    assert all(r.equal == r.compared for r in rows), [r for r in rows if r.equal != r.compared]
