@@ -45,7 +45,9 @@ def entity_positions(df: DataFrame, entity: Sequence[str], order: Sequence[str |
     the row's date).
     """
     ent = list(entity)
-    d = df.withColumn("_chunk", chunk)
+    # One shuffle by (entity, chunk): the counts, the join back and the
+    # in-chunk row numbers all reuse it; only the small offsets table moves.
+    d = df.withColumn("_chunk", chunk).repartition(*ent, "_chunk")
     counts = d.groupBy(*ent, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*ent).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*ent, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
