@@ -91,7 +91,7 @@ def fit_logistic(train: DataFrame, n: int, standardization: bool = True,
     """L2 logistic regression with penalty 1/n (unit inverse strength)."""
     lr = LogisticRegression(featuresCol=FEATURES_COL, labelCol="label", maxIter=max_iter,
                             regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                            standardization=standardization, tol=1e-8)
+                            standardization=standardization, tol=1e-6)
     if weight_col:
         lr = lr.setWeightCol(weight_col)
     return lr.fit(train)
@@ -137,16 +137,17 @@ def fit_calibrated_logistic(train: DataFrame, keys: Sequence[str], folds: int =
     ranked = pos.global_positions(train.withColumn("_h", h), ["_h", *keys], pos.hash_bucket(F.col("_h")),
                                   group=["label"], pos_col="_rank", start=0)
     data = ranked.withColumn("_fold", (F.col("_rank") % folds).cast("int")).drop("_h", "_rank").cache()
-    model = CalibratedLogistic()
-    for f in range(folds):
-        fit_rows = balanced_weights(data.filter(F.col("_fold") != f))
-        n = fit_rows.count()
-        lr = fit_logistic(fit_rows, n, weight_col="weight")
-        cal = lr.transform(data.filter(F.col("_fold") == f)).select(margin().alias("_margin"), "label")
-        iso = IsotonicRegression(featuresCol="_margin", labelCol="label", isotonic=True).fit(cal)
-        model.pairs.append((lr, iso))
-    data.unpersist()
-    return model
+
+    def fold(f: int):
+        def fit():
+            fit_rows = balanced_weights(data.filter(F.col("_fold") != f))
+            lr = fit_logistic(fit_rows, fit_rows.count(), weight_col="weight")
+            cal = lr.transform(data.filter(F.col("_fold") == f)).select(margin().alias("_margin"), "label")
+            iso = IsotonicRegression(featuresCol="_margin", labelCol="label", isotonic=True).fit(cal)
+            return lr, iso
+        return fit
+
+    return CalibratedLogistic(pairs=in_parallel([fold(f) for f in range(folds)]))
 
 
 # Trees -------------------------------------------------------------------------
