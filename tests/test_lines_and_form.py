@@ -24,3 +24,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, root, job, sql):
     assert_matches_sql(job(spark, root), sql, root)
+
+
+ODD_CASES = CASES[:6] + [(form.team_lagged_offense_job, form.TEAM_LAGGED_OFFENSE_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_matches_sql(job(spark, odd), sql, odd)
