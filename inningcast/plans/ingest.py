@@ -2,10 +2,11 @@
 
 Merges rewrite only the month partitions a batch touches: the touched months'
 current rows and the batch are reduced to one row per pitch (the latest
-landing) into a staging folder, then swapped into the table with dynamic
-partition overwrite.  A stop before the swap leaves the table as it was, and
-replaying a batch gives the same table, so reruns neither lose nor repeat a
-pitch.
+landing) and committed as a new version holding just those months
+(copy-on-write).  Readers take each month from its newest committed version,
+so a merge is atomic, a stop before the commit leaves the table as it was,
+and replaying a batch gives the same table: reruns neither lose nor repeat a
+pitch, and no file a reader may use is ever removed.
 """
 
 from __future__ import annotations
@@ -41,13 +42,6 @@ def key_checks(pitches: DataFrame) -> F.Column:
     return ok & F.col("inning_topbot").isin(ev.TOP, ev.BOT)
 
 
-def _table_exists(spark: SparkSession, path: str, month_col: str = "month") -> bool:
-    """True once any month partition has been committed (partition folders
-    appear only at job commit; dynamic overwrite writes no root marker)."""
-    fs, p, _ = store._fs(spark, path)
-    return fs.exists(p) and any(s.getPath().getName().startswith(f"{month_col}=") for s in fs.listStatus(p))
-
-
 def merge_into_months(spark: SparkSession, table: str, incoming: DataFrame, key: str = "pitch_seq",
                       order: str = "loaded_at", month_col: str = "month") -> None:
     """Merge ``incoming`` (with a ``month`` column) into a month-partitioned
@@ -56,15 +50,14 @@ def merge_into_months(spark: SparkSession, table: str, incoming: DataFrame, key:
     if not months:
         return
     rows = incoming
-    if _table_exists(spark, table, month_col):
-        current = spark.read.parquet(table).filter(F.col(month_col).isin(months))
+    current = store.read_partitions(spark, table, month_col, months)
+    if current is not None:
         rows = current.select(*incoming.columns).unionByName(incoming)
-    merged = win.latest_by(rows, [key], [order])
-    stage = session.run_path(spark, "merge_stage")
-    merged.write.partitionBy(month_col).parquet(stage)
-    (spark.read.parquet(stage).select(*incoming.columns).write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy(month_col).parquet(table))
+    store.write_partition_version(win.latest_by(rows, [key], [order]), table, month_col)
+
+
+def read_months(spark: SparkSession, table: str, month_col: str = "month") -> DataFrame:
+    return store.read_partitions(spark, table, month_col)
 
 
 def ingest_pitch_log(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +76,7 @@ def ingest_pitch_log(spark: SparkSession, root: str) -> DataFrame:
     missing = sched.select("game_id").join(
         raw.select(F.col("game_pk").alias("game_id")).distinct(), "game_id", "left_anti")
     store.write_version(missing, session.table_path(spark, "games_without_pitches", tag))
-    return spark.read.parquet(table).select(*LOG_COLUMNS, "month")
+    return read_months(spark, table).select(*LOG_COLUMNS, "month")
 
 
 UPSERT_COLUMNS = ("pitch_seq", "game_pk", "inning", "inning_topbot", "events", "runs", "loaded_at")
@@ -101,7 +94,7 @@ def upsert_pitches(spark: SparkSession, root: str) -> DataFrame:
     merge_into_months(spark, target, early)
     merge_into_months(spark, target, batch)
     merge_into_months(spark, target, batch)
-    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+    return read_months(spark, target).select(*UPSERT_COLUMNS)
 
 
 UPSERT_PITCHES_SQL = """

@@ -7,9 +7,11 @@ tables (``pitches.parquet`` and friends).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import pitches as op
+from ..sources import store
 from ..sources.tables import read_table
 
 
@@ -42,14 +44,14 @@ def half_inning_context(spark: SparkSession, root: str) -> DataFrame:
 def build_half_inning_labels(spark: SparkSession, root: str) -> DataFrame:
     """Label each first-inning half 1 when the batting side scored.
 
-    The labels are written as a table partitioned by season (overwritten on
-    rerun, so a rerun never duplicates) and read back from storage.
+    The labels are written as a new committed version of a table
+    partitioned by season (a rerun adds a version, never duplicates rows)
+    and read back from storage.
     """
     labels = op.half_labels(first_inning_halves(spark, root))
     path = session.table_path(spark, "half_inning_labels")
-    (labels.withColumn("season", labels.game_date.substr(1, 4).cast("int"))
-     .write.mode("overwrite").partitionBy("season").parquet(path))
-    return spark.read.parquet(path).select(*labels.columns)
+    store.write_partition_version(labels.withColumn("season", F.year("game_date")), path, "season")
+    return store.read_partitions(spark, path, "season").select(*labels.columns)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names), used by

@@ -83,3 +83,103 @@ def latest_marked(spark: SparkSession, path: str, marker: str) -> str | None:
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{marker}")):
             return folder
     return None
+
+
+# Partition versions ------------------------------------------------------------
+#
+# A partitioned table kept as ``<path>/v=<k>/<col>=<value>/``: each write adds
+# a committed version holding only the partitions it rewrites, and a reader
+# takes, for every partition value, the newest committed version holding it.
+# Rewriting some months or dates therefore never deletes or changes files a
+# reader may be using, and a stop before the commit leaves no trace.
+
+def _committed_partition_versions(spark: SparkSession, path: str, col: str) -> dict[str, int]:
+    fs, p, jvm = _fs(spark, path)
+    latest: dict[str, int] = {}
+    if not fs.exists(p):
+        return latest
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("v=") and name[2:].isdigit()):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        k = int(name[2:])
+        for part in fs.listStatus(status.getPath()):
+            pname = part.getPath().getName()
+            if part.isDirectory() and pname.startswith(f"{col}="):
+                value = pname[len(col) + 1:]
+                latest[value] = max(latest.get(value, -1), k)
+    return latest
+
+
+def write_partition_version(df: DataFrame, path: str, col: str) -> None:
+    """Commit ``df`` (partitioned by ``col``) as the next version."""
+    spark = df.sparkSession
+    fs, p, _ = _fs(spark, path)
+    existing = [int(s.getPath().getName()[2:]) for s in fs.listStatus(p)
+                if s.getPath().getName().startswith("v=") and s.getPath().getName()[2:].isdigit()] \
+        if fs.exists(p) else []
+    df.write.mode("errorifexists").partitionBy(col).parquet(f"{path}/v={max(existing, default=0) + 1}")
+
+
+def partition_values(spark: SparkSession, path: str, col: str) -> list[str]:
+    return sorted(_committed_partition_versions(spark, path, col))
+
+
+def read_partitions(spark: SparkSession, path: str, col: str,
+                    values: list[str] | None = None) -> DataFrame | None:
+    """Current rows: per partition value, the newest committed version
+    (optionally only the given values).  The version column is dropped."""
+    latest = _committed_partition_versions(spark, path, col)
+    wanted = latest if values is None else {v: latest[v] for v in values if v in latest}
+    if not wanted:
+        return None
+    paths = [f"{path}/v={k}/{col}={v}" for v, k in sorted(wanted.items())]
+    return spark.read.option("basePath", path).parquet(*paths).drop("v")
+
+
+# Micro-batch outputs -------------------------------------------------------------
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write a micro-batch's output once: a replayed batch whose output is
+    already committed writes nothing; an attempt cut short is ignored by
+    readers and a new attempt is written beside it."""
+    spark = df.sparkSession
+    if _committed_attempt(spark, path, batch_id) is not None:
+        return
+    import uuid
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def _committed_attempt(spark: SparkSession, path: str, batch_id: int) -> str | None:
+    fs, _, jvm = _fs(spark, path)
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}")
+    if not fs.exists(folder):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}/{name}/_SUCCESS")):
+            return name
+    return None
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All committed micro-batch outputs, one attempt per batch, with a
+    ``batch_id`` column."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    paths = []
+    for s in fs.listStatus(p):
+        name = s.getPath().getName()
+        if name.startswith("batch_id="):
+            attempt = _committed_attempt(spark, path, int(name.split("=")[1]))
+            if attempt:
+                paths.append(f"{path}/{name}/{attempt}")
+    if not paths:
+        return None
+    return spark.read.option("basePath", path).parquet(*paths).drop("attempt")
