@@ -141,6 +141,7 @@ def test_three_decimals(spark):
 
 
 def test_name_split_and_normalise(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("",), ("A",), ("A B C",), ("  Jo\t  de   Léon ",)], "n string")
     last, first = tx.split_last_first(tx.normalise_name("n"))
     out = df.select(last.alias("l"), first.alias("f"), tx.normalise_name("n").alias("m")).collect()
@@ -166,6 +167,7 @@ def _pitch(seq, game, half, events=None, runs=0, score=0, pitcher=9, batter=1, d
 
 
 def test_first_pitch_run_and_copies(spark):
+    # Made-up pitches for the test: a home run on the first pitch, landed twice.
     rows = [_pitch(1, 1, "Top", "home_run", 1, 1), _pitch(1, 1, "Top", "home_run", 1, 1),
             _pitch(2, 1, "Top", None, 0, 1), _pitch(3, 1, "Top", "strikeout", 0, 1)]
     h = op.half_inning_lines(spark.createDataFrame(rows, PITCH_SCHEMA)).first()
@@ -198,6 +200,7 @@ def test_independent_total(spark):
 
 
 def test_encoding_json_and_csv_roundtrip(spark, tmp_path):
+    # Made-up encoding document and rows for the test.
     from inningcast.sources import files
     p = tmp_path / "enc.json"
     p.write_text('{"mapping": {"123": 0.25, "456": 1.0}, "global_mean": 0.5797}')

@@ -30,6 +30,7 @@ def test_schedule_current_rerun_is_stable(spark, root):
 
 
 def test_merge_keeps_newer_snapshot(spark):
+    # Made-up schedule snapshots for the test.
     cols = ("game_id bigint, game_date date, game_datetime timestamp_ntz, status string, home_id int, "
             "away_id int, home_name string, away_name string, home_probable_pitcher string, "
             "away_probable_pitcher string, venue_id int, doubleheader string, fetched_at timestamp_ntz, "
