@@ -32,11 +32,10 @@ def resolve_club(df: DataFrame, name_col: str, aliases: DataFrame, teams: DataFr
 
 def register_by_name(players: DataFrame) -> DataFrame:
     """The register reduced to one row per lower-cased (last, first) name,
-    keeping the smallest player id (and that player's statistics-site id)."""
+    keeping the smallest player id."""
     return (players
             .groupBy(F.lower("name_last").alias("_last"), F.lower("name_first").alias("_first"))
-            .agg(F.min_by(F.struct("key_mlbam", "key_fangraphs"), "key_mlbam").alias("_p"))
-            .select("_last", "_first", F.col("_p.key_mlbam").alias("_reg_id")))
+            .agg(F.min("key_mlbam").alias("_reg_id")))
 
 
 def resolve_pitcher(df: DataFrame, name_col: str, overrides: DataFrame, players: DataFrame,

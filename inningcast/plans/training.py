@@ -13,7 +13,6 @@ serving never drift apart.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from ..operators import pitches as op
 from ..operators import windows as win
 from ..sources import store
 from ..sources.tables import read_table
-from .form import PITCHER_COUNTS, pitcher_frame, team_frame, team_lagged_offense
+from .form import PITCHER_COUNTS, pitcher_frame, team_lagged_offense
 from .lines import first_inning_halves
 from .prepare import SEASON_FIGURES, with_season_figures
 
@@ -117,11 +116,6 @@ def serving_rows(spark: SparkSession, root: str, slate: DataFrame) -> DataFrame:
                     *[F.col(f"_tf.{c}").alias(c) for c in TEAM], *CONTEXT)
 
 
-def slate_on(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    from .schedule import resolved_slate
-    return resolved_slate(spark, root, day).withColumn("game_date", F.lit(day))
-
-
 def serving_training_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Check that the serving path reproduces the training features.
 

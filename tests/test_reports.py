@@ -1,7 +1,6 @@
 """Descriptive reports agree with plain SQL; sketches stay within their bounds."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from inningcast.plans import reports
 
