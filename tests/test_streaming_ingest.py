@@ -48,3 +48,34 @@ def test_upsert_matches_sql_and_ingest_is_idempotent(spark, root):
     assert_matches_sql(ingest.upsert_pitches(spark, root), ingest.UPSERT_PITCHES_SQL, root)
     assert_matches_sql(ingest.ingest_pitch_log(spark, root), ingest.INGEST_PITCH_LOG_SQL, root)
     assert_matches_sql(ingest.ingest_pitch_log(spark, root), ingest.INGEST_PITCH_LOG_SQL, root)
+
+
+def test_stream_resumes_over_several_landings(spark, small_root, tmp_path):
+    # Landing layout made up for the test: the sf0.001 rows split into files
+    # by landing day, plus re-delivered copies of early rows in a late file.
+    src = spark.read.parquet(f"{small_root}/pitches.parquet")
+    days = sorted(r[0] for r in src.select(F.to_date("loaded_at")).distinct().collect())
+    groups = [days[i::4] for i in range(4)]
+    landing = tmp_path / "landing"
+    target = str(landing / "pitches.parquet")
+
+    def land(i):
+        part = src.filter(F.to_date("loaded_at").isin(groups[i]))
+        if i == 3:
+            part = part.unionByName(src.filter(F.to_date("loaded_at").isin(groups[0])).limit(50))
+        part.coalesce(1).write.mode("append").parquet(target)
+
+    land(0)
+    land(1)
+    first = jobs.streaming_half_labels(spark, str(landing))
+    assert first.count() > 0
+    land(2)
+    land(3)
+    resumed = {(r.game_pk, r.inning_topbot): (r.runs_scored, r.label)
+               for r in jobs.streaming_half_labels(spark, str(landing)).collect()}
+    want = {(r.game_pk, r.inning_topbot): (r.runs_scored, r.label)
+            for r in lines.build_half_inning_labels(spark, small_root).collect()}
+    assert resumed == want
+    ingested = jobs.streaming_pitch_ingest(spark, str(landing))
+    assert ingested.count() == ingested.select("pitch_seq").distinct().count() == \
+        src.select("pitch_seq").distinct().count()
