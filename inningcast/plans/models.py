@@ -139,9 +139,11 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
     tr, (te,), feats, _, _, _ = encode_and_fill(train, [test])
     tr, te = tr.cache(), te.cache()
     ztr, zte = standardised(tr, te, feats)
-    lr = core.fit_logistic(ztr.cache(), tr.count(), standardization=False)
-    forest = core.fit_forest(tr)
-    boosted = core.fit_boosted(tr, 300, 0.05)
+    n = tr.count()
+    lr, forest, boosted = core.in_parallel([
+        lambda: core.fit_logistic(ztr.cache(), n, standardization=False),
+        lambda: core.fit_forest(tr),
+        lambda: core.fit_boosted(tr, 300, 0.05)])
     fits = [("logistic_regression", lr, zte), ("random_forest", forest, te), ("boosted_trees", boosted, te)]
     rows, preds = [], {}
     for i, (name, model, data) in enumerate(fits):
