@@ -200,11 +200,29 @@ def select_rounds(fit: callable, losses_of: callable, max_rounds: int = MAX_ROUN
         r = max_rounds
 
 
+def concurrent_fits() -> int:
+    """How many fits one pool may run at once: one per 2 GiB of driver heap
+    (between 1 and 8).  Fitted models and task binaries live on the driver,
+    and in local mode so do the executors, so a small driver runs fits one
+    after another instead of running out of memory."""
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g") if spark else "1g"
+    units = {"k": 1 / (1024 * 1024), "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    text = text.strip().lower()
+    gib = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2 ** 30
+    return max(1, min(8, int(gib // 2)))
+
+
 def in_parallel(tasks: list[callable], workers: int | None = None) -> list:
     """Run independent fits from driver threads so their Spark jobs share the
-    cluster (as ``CrossValidator(parallelism=...)`` does); results keep order."""
+    cluster (as ``CrossValidator(parallelism=...)`` does); results keep order.
+    Concurrency is bounded by :func:`concurrent_fits`."""
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=workers or max(len(tasks), 1)) as pool:
+    limit = workers or min(max(len(tasks), 1), concurrent_fits())
+    if limit == 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=limit) as pool:
         return list(pool.map(lambda t: t(), tasks))
 
 
