@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import events as ev
-from ..operators import pitches as op
 from ..operators import positions as pos
 from ..operators import resolve
 from ..sources import store
@@ -322,24 +321,17 @@ def season_table_union(spark: SparkSession, root: str) -> DataFrame:
                     (F.count(F.lit(1)).over(w) > 1).alias("dup"))
 
 
-def join_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
-    """How many first-inning halves survive each step of the training table."""
-    from .form import pitcher_lagged_form
-    h = first_inning_halves(spark, root).select("game_pk", "inning_topbot", "pitcher",
-                                                ev.season_of().alias("season"))
-    s = with_season_figures(h, read_table(spark, root, "players"),
-                            read_table(spark, root, "pitcher_seasons"))
-    lines = op.pitcher_game_lines(read_table(spark, root, "pitches"))
-    prior = pitcher_lagged_form(lines).select("game_pk", "pitcher",
-                                              F.col("hits_allowed_last5").isNotNull().alias("_prior"))
-    a = s.join(prior, ["game_pk", "pitcher"], "left")
+def coverage_of(rows: DataFrame) -> DataFrame:
+    """Coverage audit of training rows (one row per half with ``idfg``, the
+    previous-season ``fip_season`` and the lagged ``hits_allowed_last5``):
+    how many halves survive each step, in order, with their share."""
     has_idfg = F.col("idfg").isNotNull()
     has_season = has_idfg & F.col("fip_season").isNotNull()
-    has_prior = F.coalesce(F.col("_prior"), F.lit(False))
-    wide = a.agg(F.count(F.lit(1)).alias("halves"), F.count_if(has_idfg).alias("with_idfg"),
-                 F.count_if(has_season).alias("with_prior_season"),
-                 F.count_if(has_prior).alias("with_prior_game"),
-                 F.count_if(has_season & has_prior).alias("complete"))
+    has_prior = F.col("hits_allowed_last5").isNotNull()
+    wide = rows.agg(F.count(F.lit(1)).alias("halves"), F.count_if(has_idfg).alias("with_idfg"),
+                    F.count_if(has_season).alias("with_prior_season"),
+                    F.count_if(has_prior).alias("with_prior_game"),
+                    F.count_if(has_season & has_prior).alias("complete"))
     steps = ["halves", "with_idfg", "with_prior_season", "with_prior_game", "complete"]
     stack = ", ".join(f"'{s_}', {i}, {s_}" for i, s_ in enumerate(steps))
     return (wide.selectExpr("halves AS _all", f"stack({len(steps)}, {stack}) AS (step, _i, rows)")
@@ -349,6 +341,13 @@ def join_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("_i").drop("_i"))
 
 
+def join_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many first-inning halves survive each step of the training table:
+    starter mapped to a statistics-site id, previous-season figures found,
+    an earlier game of the starter, and all three."""
+    from .training import training_rows
+    return coverage_of(training_rows(spark, root, keep_idfg=True))
+
 
 # Reference SQL (DuckDB dialect) for the tests.
 

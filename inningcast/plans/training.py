@@ -46,8 +46,9 @@ def _team_offense(team_lines: DataFrame, include_current: bool) -> DataFrame:
     return team_lagged_offense(team_lines, include_current=include_current).select("team", "game_pk", *TEAM)
 
 
-def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Keys, label and the 21 leak-free base features of every first-inning half."""
+def training_rows(spark: SparkSession, root: str, keep_idfg: bool = False) -> DataFrame:
+    """Keys, label and the 21 leak-free base features of every first-inning half
+    (and the starter's statistics-site id when ``keep_idfg``)."""
     halves = first_inning_halves(spark, root)
     lines = op.pitcher_game_lines(read_table(spark, root, "pitches"))
     pform = _pitcher_form(lines, include_current=False).drop("game_date_start")
@@ -58,17 +59,18 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
             .join(toff, ["team", "game_pk"], "left"))
     rows = with_season_figures(rows, read_table(spark, root, "players"),
                                read_table(spark, root, "pitcher_seasons"))
-    return rows.select(*KEYS, "label", *BASE_FEATURES)
+    return rows.select(*KEYS, *(["idfg"] if keep_idfg else []), "label", *BASE_FEATURES)
 
 
 def build_training_table(spark: SparkSession, root: str) -> DataFrame:
     """Assemble and store the training table (a committed version) together
     with its coverage audit, and return the stored rows."""
-    from .prepare import join_coverage_audit
+    from .prepare import coverage_of
     path = session.table_path(spark, "training_halves")
-    version = store.write_version(training_rows(spark, root), path)
-    store.write_version(join_coverage_audit(spark, root), session.table_path(spark, "training_coverage"))
-    return spark.read.parquet(version)
+    version = store.write_version(training_rows(spark, root, keep_idfg=True), path)
+    stored = spark.read.parquet(version)
+    store.write_version(coverage_of(stored), session.table_path(spark, "training_coverage"))
+    return stored
 
 
 def stored_training_rows(spark: SparkSession, root: str) -> DataFrame:
