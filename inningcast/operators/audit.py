@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _stack(values: dict[str, tuple], names: Sequence[str]) -> str:
-    return ", ".join(f"'{n}', {', '.join(values[n])}" for n in names)
-
-
-def null_counts(df: DataFrame) -> DataFrame:
-    """One row per column: nulls and null_share, most nulls first.
+def null_counts(df: DataFrame, top: int | None = None) -> DataFrame:
+    """One row per column: nulls and null_share, most nulls first (only the
+    ``top`` columns when given).
 
     A single aggregate computes every count (partial aggregation per task),
     then ``stack`` turns the one wide row into one row per column.
@@ -22,11 +19,12 @@ def null_counts(df: DataFrame) -> DataFrame:
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
     stack = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(cols))
-    return (wide.selectExpr("_rows", f"stack({len(cols)}, {stack}) AS (column_name, nulls)")
-            .select("column_name", F.col("nulls").cast("bigint").alias("nulls"),
-                    F.try_divide(F.col("nulls").cast("double"), F.col("_rows").cast("double"))
-                    .alias("null_share"))
-            .orderBy(F.desc("nulls"), "column_name"))
+    out = (wide.selectExpr("_rows", f"stack({len(cols)}, {stack}) AS (column_name, nulls)")
+           .select("column_name", F.col("nulls").cast("bigint").alias("nulls"),
+                   F.try_divide(F.col("nulls").cast("double"), F.col("_rows").cast("double"))
+                   .alias("null_share"))
+           .orderBy(F.desc("nulls"), "column_name"))
+    return out.limit(top) if top else out
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:

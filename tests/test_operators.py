@@ -217,3 +217,11 @@ def test_align_adds_missing_features(spark):
     df = spark.createDataFrame([(1.0,)], "a double")
     out = core.apply_fill(core.align(df, ["a", "b"]), {"a": 0.0, "b": 0.0})
     assert tuple(out.first()) == (1.0, 0.0)
+
+
+def test_leading_half_and_null_top(spark):
+    df = spark.createDataFrame([("Top 1st",), ("Bot",), ("middle",), (None,)], "t string")
+    assert [r.h for r in df.select(ev.leading_half("t").alias("h")).collect()] == ["Top", "Bot", None, None]
+    from inningcast.operators import audit
+    wide = spark.createDataFrame([(None, 1, None), (None, None, 3)], "a int, b int, c int")
+    assert [tuple(r)[:2] for r in audit.null_counts(wide, top=2).collect()] == [("a", 2), ("b", 1)]
