@@ -99,3 +99,34 @@ def materialise(df, name: str):
     path = run_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def input_bytes(spark: SparkSession, root: str) -> int:
+    """Total bytes under the landed-tables folder (Hadoop content summary)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def size_for_input(spark: SparkSession, root: str, bytes_per_partition: int = 256 * 2 ** 20,
+                   max_partitions: int = 200_000) -> dict[str, str]:
+    """Set shuffle and split sizes from the input's size (opt-in).
+
+    Shuffles start with about one partition per ``bytes_per_partition`` of
+    input (never fewer than twice the cores) and AQE coalesces them towards
+    128 MiB; Parquet splits are capped at 256 MiB and skewed partitions over
+    four times the median are split.  Returns the settings applied.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    n = input_bytes(spark, root)
+    parts = max(2 * cores, min(max_partitions, -(-n // bytes_per_partition)))
+    settings = {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(256 * 2 ** 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 2 ** 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

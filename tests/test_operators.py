@@ -225,3 +225,13 @@ def test_leading_half_and_null_top(spark):
     from inningcast.operators import audit
     wide = spark.createDataFrame([(None, 1, None), (None, None, 3)], "a int, b int, c int")
     assert [tuple(r)[:2] for r in audit.null_counts(wide, top=2).collect()] == [("a", 2), ("b", 1)]
+
+
+def test_size_for_input_scales_partitions(spark, small_root):
+    from inningcast import session
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        got = session.size_for_input(spark, small_root, bytes_per_partition=1024)
+        assert int(got["spark.sql.shuffle.partitions"]) >= session.input_bytes(spark, small_root) // 1024
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
