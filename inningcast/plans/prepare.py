@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.feature import Imputer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
@@ -316,9 +316,13 @@ def season_table_union(spark: SparkSession, root: str) -> DataFrame:
     parts = [s.filter(F.col("season") == y).withColumn("season", F.lit(y)) for y in seasons]
     nulls = s.filter(F.col("season").isNull())
     u = union_seasons(parts + [nulls]) if parts else nulls
-    w = Window.partitionBy("idfg", "season")
-    return u.select("idfg", "season", "era", "fip", "xera",
-                    (F.count(F.lit(1)).over(w) > 1).alias("dup"))
+    # Copies are counted by an aggregate (pre-aggregated per task, so a large
+    # group of copies never gathers in one task) and joined back null-safely.
+    counts = (u.groupBy("idfg", "season").agg(F.count(F.lit(1)).alias("_n"))
+              .select(F.col("idfg").alias("_idfg"), F.col("season").alias("_season"), "_n"))
+    joined = u.join(counts, F.col("idfg").eqNullSafe(F.col("_idfg"))
+                    & F.col("season").eqNullSafe(F.col("_season")))
+    return joined.select("idfg", "season", "era", "fip", "xera", (F.col("_n") > 1).alias("dup"))
 
 
 def coverage_of(rows: DataFrame) -> DataFrame:
