@@ -1,8 +1,8 @@
 """Rolling and lagged form of pitchers, batters and clubs.
 
-Inclusive frames (current game included) reproduce the notebook-style
-features; lagged frames (previous games only) are the leak-free features used
-for training.  All frames count rows ordered by date then game id, and all are
+Inclusive frames (current game included) describe form after a game, for
+reports and for serving later dates; lagged frames (previous games only) are
+the leak-free features used for training.  All frames count rows ordered by date then game id, and all are
 evaluated with :func:`inningcast.operators.windows.bounded_frame`, so a club
 or pitcher with a large share of the rows is split across tasks.
 """
