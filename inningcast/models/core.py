@@ -187,8 +187,9 @@ def select_rounds(fit: callable, losses_of: callable, max_rounds: int = MAX_ROUN
     """Choose the round count by patience on validation losses.
 
     ``fit(r)`` returns models fitted with ``r`` rounds and ``losses_of`` their
-    (averaged) per-round validation losses.  A first fit of ``start`` rounds
-    usually lets the patience rule stop; otherwise the limit is fitted once.
+    (averaged) per-round validation losses.  Fits grow four-fold from
+    ``start`` rounds up to the limit until the patience rule stops inside the
+    fitted range; the choice is the same as fitting the limit at once.
     """
     r = min(start, max_rounds)
     while True:
@@ -197,7 +198,7 @@ def select_rounds(fit: callable, losses_of: callable, max_rounds: int = MAX_ROUN
         if stop is not None or r >= max_rounds:
             end = stop if stop is not None else len(losses)
             return best, losses[:end]
-        r = max_rounds
+        r = min(r * 4, max_rounds)
 
 
 def concurrent_fits() -> int:

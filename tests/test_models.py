@@ -39,6 +39,9 @@ def test_select_rounds_refits_to_limit_only_when_needed():
                                       patience=20, start=100)
     assert calls == [100, 300] and best == 300 and len(losses) == 300
     calls.clear()
+    core.select_rounds(fit, lambda r: [1.0 / (i + 1) for i in range(r)], max_rounds=500, patience=20, start=40)
+    assert calls == [40, 160, 500]
+    calls.clear()
     best, losses = core.select_rounds(fit, lambda r: [abs(i - 10) for i in range(r)], max_rounds=300,
                                       patience=20, start=100)
     assert calls == [100] and best == 11 and len(losses) == 31
