@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def first_row_id() -> int:
+    """Start of the row numbers that this task may give out; no other task's overlap."""
+    return TaskContext.get().partitionId() << 33
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame, on: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Rows whose ``on`` occurs in ``keys`` (one column of longs, already stored).
 

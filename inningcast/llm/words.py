@@ -78,6 +78,11 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray
+
+    def hash_ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes between positions; equal bytes, equal hash."""
+        return mix((self.sums[ends] - self.sums[starts]) * _backward[starts])
 
     @property
     def counts(self) -> np.ndarray:
@@ -125,7 +130,7 @@ def words(texts: pa.Array, table: np.ndarray = SPACE_SEPARATED, fold: bool = Tru
         if n == 0:
             none = np.zeros(0, dtype=np.int64)
             yield Words(lo, hi, data, offsets, none, none, np.zeros(hi - lo + 1, dtype=np.int64),
-                        np.zeros(0, dtype=np.uint64))
+                        np.zeros(0, dtype=np.uint64), np.zeros(1, dtype=np.uint64))
             continue
         if fold:
             data = _FOLD[data]
@@ -144,8 +149,9 @@ def words(texts: pa.Array, table: np.ndarray = SPACE_SEPARATED, fold: bool = Tru
         _ensure_powers(n + 1)
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[data] * _forward[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _backward[starts])
-        yield Words(lo, hi, data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
+        found = Words(lo, hi, data, offsets, starts, ends, np.searchsorted(starts, offsets), starts, sums)
+        found.hashes = found.hash_ranges(starts, ends)
+        yield found
 
 
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
