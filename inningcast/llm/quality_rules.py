@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningcast.llm.common import read_table
-from inningcast.llm.words import windows, words
+from inningcast.llm.words import repeats, windows, words
 
 # Name and failure condition of each rule, in bit order.  Append only: stored ledgers refer to the bits.
 RULES: tuple[tuple[str, str], ...] = (
@@ -43,24 +43,13 @@ def _per_text(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return sums[edges[1:]] - sums[edges[:-1]]
 
 
-def _repeats(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value: does its text hold it more than once, and is it a later one?"""
-    order = np.lexsort((np.arange(len(values)), values, text))
-    v, t = values[order], text[order]
-    same = np.zeros(len(v) + 1, dtype=bool)
-    same[1:-1] = (v[1:] == v[:-1]) & (t[1:] == t[:-1])
-    again, later = np.empty(len(v), dtype=bool), np.empty(len(v), dtype=bool)
-    again[order], later[order] = same[:-1] | same[1:], same[:-1]
-    return again, later
-
-
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for w in words(batch.column("text"), fold=False):
             n, size = w.hi - w.lo, len(w.data)
             characters = np.concatenate([[0], np.cumsum((w.data & 0xC0) != 0x80, dtype=np.int64)])
             h, at = windows(w, 3)
-            again, _ = _repeats(h, w.text_of[at])
+            again, _ = repeats(h, w.text_of[at])
             covered = np.zeros(len(w.hashes) + 3, dtype=bool)
             for j in range(3):
                 covered[at[again] + j] = True
@@ -70,7 +59,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled = np.searchsorted(w.starts, ends) > np.searchsorted(w.starts, starts)
             starts, ends = starts[filled], ends[filled]
             line_text = np.searchsorted(w.offsets, starts, side="right") - 1
-            _, later = _repeats(w.hash_ranges(starts, ends), line_text)
+            _, later = repeats(w.hash_ranges(starts, ends), line_text)
             last = w.data[w.ends - 1] if size else w.data
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id")[w.lo:w.hi]] + [pa.array(x.astype(np.int64)) for x in (

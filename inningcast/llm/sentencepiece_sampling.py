@@ -322,7 +322,12 @@ def decode_pieces(rows: DataFrame, model_file: str, pieces_column: str = "pieces
     return rows.mapInArrow(run, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [f"`{text_column}` string"]))
 
 
-def document_segmentations(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
+def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of every document, with the 32k piece vocabulary."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(read_table(spark, root, "documents"), path)
+    return sample_segmentations(documents, path)
+
+
+def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled segmentations of the whole documents table."""
+    return encode_documents(read_table(spark, root, "documents"))

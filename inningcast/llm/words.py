@@ -167,6 +167,17 @@ def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(h), at
 
 
+def repeats(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value: does its text hold it more than once, and is it a later one?"""
+    order = np.lexsort((np.arange(len(values)), values, text))
+    v, t = values[order], text[order]
+    same = np.zeros(len(v) + 1, dtype=bool)
+    same[1:-1] = (v[1:] == v[:-1]) & (t[1:] == t[:-1])
+    again, later = np.empty(len(v), dtype=bool), np.empty(len(v), dtype=bool)
+    again[order], later[order] = same[:-1] | same[1:], same[:-1]
+    return again, later
+
+
 @dataclass
 class ShingleSets:
     """Distinct shingles of each text: ``values[first[i]:first[i + 1]]``, ascending."""
