@@ -76,7 +76,8 @@ def ingest_pitch_log(spark: SparkSession, root: str) -> DataFrame:
     missing = sched.select("game_id").join(
         raw.select(F.col("game_pk").alias("game_id")).distinct(), "game_id", "left_anti")
     store.write_version(missing, session.table_path(spark, "games_without_pitches", tag))
-    return read_months(spark, table).select(*LOG_COLUMNS, "month")
+    log = read_months(spark, table)
+    return (good if log is None else log).select(*LOG_COLUMNS, "month")
 
 
 UPSERT_COLUMNS = ("pitch_seq", "game_pk", "inning", "inning_topbot", "events", "runs", "loaded_at")
@@ -86,15 +87,16 @@ def upsert_pitches(spark: SparkSession, root: str) -> DataFrame:
     """Build the target from pitches landed before the split time, then merge
     the later landings into it (latest landing per pitch wins).  The merge
     is replayed once more to show it is idempotent."""
-    raw = read_table(spark, root, "pitches").filter(key_checks(read_table(spark, root, "pitches")))
-    rows = raw.select(*UPSERT_COLUMNS, dates.month_text("game_date").alias("month"))
+    rows = read_table(spark, root, "pitches").select(
+        *UPSERT_COLUMNS, F.coalesce(dates.month_text("game_date"), F.lit("undated")).alias("month"))
     target = session.run_path(spark, "pitch_table")
     early = rows.filter(F.col("loaded_at") < F.lit(UPSERT_SPLIT))
     batch = rows.filter(F.col("loaded_at") >= F.lit(UPSERT_SPLIT))
     merge_into_months(spark, target, early)
     merge_into_months(spark, target, batch)
     merge_into_months(spark, target, batch)
-    return read_months(spark, target).select(*UPSERT_COLUMNS)
+    merged = read_months(spark, target)
+    return (rows if merged is None else merged).select(*UPSERT_COLUMNS)
 
 
 UPSERT_PITCHES_SQL = """

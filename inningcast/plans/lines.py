@@ -49,9 +49,12 @@ def build_half_inning_labels(spark: SparkSession, root: str) -> DataFrame:
     and read back from storage.
     """
     labels = op.half_labels(first_inning_halves(spark, root))
-    path = session.table_path(spark, "half_inning_labels")
+    path = session.data_table_path(spark, root, "half_inning_labels")
+    seasons = [str(r[0]) for r in labels.select(F.year("game_date")).distinct().collect()]
+    if not seasons:
+        return labels
     store.write_partition_version(labels.withColumn("season", F.year("game_date")), path, "season")
-    return store.read_partitions(spark, path, "season").select(*labels.columns)
+    return store.read_partitions(spark, path, "season", seasons).select(*labels.columns)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names), used by

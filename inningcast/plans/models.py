@@ -64,7 +64,7 @@ def time_positions(rows: DataFrame, start: int = 0) -> DataFrame:
 
 def tail_split(df: DataFrame, pos_col: str, n: int, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """(earlier rows, last ``share`` of rows) by a 0-based time position."""
-    cut = n - int(round(share * n))
+    cut = int((1 - share) * n)
     return df.filter(F.col(pos_col) < cut), df.filter(F.col(pos_col) >= cut)
 
 

@@ -271,7 +271,7 @@ def pitcher_id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     out = (starters.join(resolve.crosswalk(read_table(spark, root, "players")), "pitcher", "left")
            .withColumn("matched", F.col("idfg").isNotNull()))
     report = out.groupBy("matched").agg(F.count(F.lit(1)).alias("pitchers"))
-    store.write_version(report, session.table_path(spark, "pitcher_crosswalk_coverage"))
+    store.write_version(report, session.data_table_path(spark, root, "pitcher_crosswalk_coverage"))
     return out.select("pitcher", "idfg", "matched")
 
 

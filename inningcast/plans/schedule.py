@@ -55,7 +55,7 @@ def merge_snapshots(current: DataFrame | None, incoming: DataFrame) -> DataFrame
 def schedule_current(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every scheduled game, merged into the stored current
     table and committed as a new version."""
-    path = session.table_path(spark, "schedule_current")
+    path = session.data_table_path(spark, root, "schedule_current")
     merged = merge_snapshots(store.read_current(spark, path), read_table(spark, root, "schedule"))
     version = store.write_version(merged, path)
     return spark.read.parquet(version).select(*CURRENT_COLUMNS)
@@ -70,7 +70,7 @@ def team_name_resolution(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "teams"))
            .withColumn("resolved", F.col("code").isNotNull()))
     store.write_version(out.filter(~F.col("resolved")).select("name"),
-                        session.table_path(spark, "unresolved_club_names"))
+                        session.data_table_path(spark, root, "unresolved_club_names"))
     return out
 
 

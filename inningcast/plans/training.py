@@ -66,10 +66,10 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
     """Assemble and store the training table (a committed version) together
     with its coverage audit, and return the stored rows."""
     from .prepare import coverage_of
-    path = session.table_path(spark, "training_halves")
+    path = session.data_table_path(spark, root, "training_halves")
     version = store.write_version(training_rows(spark, root, keep_idfg=True), path)
     stored = spark.read.parquet(version)
-    store.write_version(coverage_of(stored), session.table_path(spark, "training_coverage"))
+    store.write_version(coverage_of(stored), session.data_table_path(spark, root, "training_coverage"))
     return stored
 
 

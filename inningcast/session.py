@@ -9,6 +9,7 @@ setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -83,6 +84,11 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), "tables", *parts])
 
 
+def data_table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of an output table of one set of landed tables, so that sets never mix."""
+    return table_path(spark, name, hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10])
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """Location unique to one call, for outputs that must not collide."""
     return "/".join([store_root(spark), "runs", uuid.uuid4().hex, *parts])

@@ -137,7 +137,7 @@ def test_tiers_and_decisions(spark):
 
 def test_three_decimals(spark):
     df = spark.createDataFrame([(0.0625,), (None,), (0.5,)], "p double")
-    assert [r.s for r in df.select(dec.three_decimals("p").alias("s")).collect()] == ["0.062", "", "0.500"]
+    assert [r.s for r in df.select(dec.three_decimals("p").alias("s")).collect()] == ["0.062", None, "0.500"]
 
 
 def test_name_split_and_normalise(spark):

@@ -51,3 +51,11 @@ def test_slate_jobs_run(spark, root):
         assert rows is not None
     asof = schedule.slate_team_form_asof(spark, root).collect()
     assert all(r.form_date is None or r.form_date < schedule.SLATE_DATE for r in asof)
+
+
+def test_stored_tables_keep_data_sets_apart(spark, root, small_root):
+    from inningcast.plans import lines
+    for job in (schedule.schedule_current, lines.build_half_inning_labels):
+        first = sorted(map(tuple, job(spark, small_root).collect()), key=str)
+        assert job(spark, root).count() > len(first)
+        assert sorted(map(tuple, job(spark, small_root).collect()), key=str) == first
