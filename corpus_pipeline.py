@@ -1,7 +1,8 @@
 """Prepares the documents table for training: rules, near duplicates, passages, benchmarks, tokens.
 
 Each stage takes (spark, documents, folder of landed tables) and returns the
-documents it keeps; the last one returns token ids.
+documents it keeps; the last one returns token ids.  Documents without an id
+go with the first stage, since no later result could name them.
 """
 
 from __future__ import annotations
