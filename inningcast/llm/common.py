@@ -60,3 +60,24 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         before = state
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
+
+
+def merge_components(parts: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components (node, component) after more links (a, b) came in.
+
+    Only links between different components count, and they are followed from
+    component to component, so later calls work on few rows.
+    """
+    if parts is None:
+        return materialise(connected_components(links), "component_of")
+    for end in ("a", "b"):
+        known = parts.select(F.col("node").alias(end), F.col("component").alias("known"))
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    links = materialise(links.filter("a <> b").distinct(), "component_links")
+    if links.isEmpty():
+        return parts
+    moved = materialise(connected_components(links), "moved_components")
+    target = moved.select(F.col("node").alias("component"), F.col("component").alias("target"))
+    kept = (parts.join(target, "component", "left")
+            .select("node", F.coalesce("target", "component").alias("component")))
+    return materialise(kept.unionByName(moved.join(parts, "node", "left_anti")), "component_of")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inningcast.llm.common import connected_components, keep_matching, read_table
+from inningcast.llm.common import keep_matching, merge_components, read_table
 from inningcast.llm.words import mix, shingle_sets, words
 from inningcast.session import materialise
 
@@ -187,17 +187,18 @@ def _pairs_with_pivots(groups: DataFrame, parts: DataFrame | None, pivots: int)
     pivot of a group that has members left to compare; other pairs are only
     needed across components.
     """
-    rows = _with_component(groups, parts)
+    rows = _with_component(materialise(groups, "groups"), parts)
     size = (rows.groupBy("g").agg(F.count("*").alias("members"), F.min("component").alias("low"),
                                   F.max("component").alias("high"))
             .filter("low <> high").select("g", "members"))
     rows = rows.join(size, "g")
     weight = rows.groupBy("a").agg(F.sum("members").alias("weight"))
+    rows = materialise(rows.join(weight, "a"), "weighted_groups")
     order = Window.partitionBy("g").orderBy(F.desc("weight"), "a")
-    rows = rows.join(weight, "a").withColumn("place", F.row_number().over(order))
-    first = (rows.filter(F.col("place") <= pivots)
-             .select("g", F.col("a").alias("p"), F.col("place").alias("turn"), F.col("component").alias("other")))
-    return (rows.join(first, "g").filter("place > turn")
+    first = (rows.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= pivots)
+             .select("g", F.col("a").alias("p"), "turn", F.col("component").alias("other"),
+                     F.col("weight").alias("heavier")))
+    return (rows.join(first, "g").filter("weight < heavier or weight = heavier and a > p")
             .withColumn("more", (F.col("turn") == 1) & (F.col("members") > pivots + 1))
             .filter("more or component <> other").groupBy("a", "p").agg(F.max("more").alias("more")))
 
@@ -251,13 +252,11 @@ def shingle_components(documents: DataFrame, id_column: str = "doc_id", text_col
     groups = _candidate_groups(texts.select("text"), size, percent)
     key_of = described.filter("n_shingles > 0").groupBy(F.col("fp").alias("a")).agg(F.min("key").alias("key"))
     similar = f"100 * shared >= {percent} * (n_a + n_p - shared)"
-    links, parts, pivots = None, None, 1
+    parts, pivots = None, 1
     pairs = materialise(_pairs_with_pivots(groups, parts, pivots), "pairs")
     while not pairs.isEmpty():
         compared = materialise(_compared(texts, key_of, pairs, size).withColumn("linked", F.expr(similar)), "compared")
-        new = compared.filter("linked").select("a", F.col("p").alias("b"))
-        links = new if links is None else links.unionByName(new)
-        parts = connected_components(links)
+        parts = merge_components(parts, compared.filter("linked").select("a", F.col("p").alias("b")))
 
         far = _with_component(compared.filter("more"), parts)
         open_pivots = (far.groupBy("p").agg(F.min("component").alias("low"), F.max("component").alias("high"),
