@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import positions as pos
+from ..session import ensure_checkpoint_dir
 
 SEED = 42
 FEATURES_COL = "features"
@@ -113,19 +114,15 @@ class CalibratedLogistic:
     """Three (logistic, isotonic) pairs; the score is their mean."""
     pairs: list[tuple[LogisticRegressionModel, IsotonicRegressionModel]] = field(default_factory=list)
 
-    def score(self, df: DataFrame, keys: Sequence[str], out: str = "p") -> DataFrame:
-        base = df.select(*keys, FEATURES_COL)
-        cols = []
+    def score(self, df: DataFrame, out: str = "p") -> DataFrame:
+        """``df`` with its score as ``out``, in one pass over the rows."""
+        steps = range(len(self.pairs))
         for i, (lr, iso) in enumerate(self.pairs):
-            m = lr.transform(base).select(*keys, FEATURES_COL, margin().alias("_margin"))
-            c = (iso.setFeaturesCol("_margin").setPredictionCol(f"_p{i}").transform(m)
-                 .select(*keys, f"_p{i}"))
-            cols.append(c)
-        out_df = cols[0]
-        for c in cols[1:]:
-            out_df = out_df.join(c, list(keys))
-        mean = sum((F.col(f"_p{i}") for i in range(1, len(cols))), F.col("_p0")) / F.lit(float(len(cols)))
-        return df.join(out_df.select(*keys, mean.alias(out)), list(keys))
+            df = (lr.transform(df).withColumn(f"_margin{i}", margin())
+                  .drop("rawPrediction", "probability", "prediction"))
+            df = iso.setFeaturesCol(f"_margin{i}").setPredictionCol(f"_p{i}").transform(df)
+        mean = sum((F.col(f"_p{i}") for i in steps[1:]), F.col("_p0")) / F.lit(float(len(steps)))
+        return df.withColumn(out, mean).drop(*[f"{c}{i}" for i in steps for c in ("_margin", "_p")])
 
 
 def fit_calibrated_logistic(train: DataFrame, keys: Sequence[str], folds: int = 3,
@@ -160,6 +157,8 @@ def fit_forest(train: DataFrame, trees: int = 200, depth: int = 20, seed: int =
 
 def fit_boosted(train: DataFrame, rounds: int, step: float, depth: int = 5,
                 seed: int = SEED) -> GBTClassificationModel:
+    """Boosted trees; a checkpoint folder lets MLlib cut the lineage of many rounds."""
+    ensure_checkpoint_dir(train.sparkSession)
     return GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", maxIter=rounds, stepSize=step,
                          maxDepth=depth, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                          seed=seed, lossType="logistic", cacheNodeIds=True).fit(train)

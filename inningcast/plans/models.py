@@ -62,9 +62,9 @@ def time_positions(rows: DataFrame, start: int = 0) -> DataFrame:
     return prepare.ordered_positions(rows, start=start).withColumnRenamed("position", "_pos")
 
 
-def tail_split(df: DataFrame, pos_col: str, n: int, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """(earlier rows, last ``share`` of rows) by a 0-based time position."""
-    cut = int((1 - share) * n)
+def tail_split(df: DataFrame, pos_col: str, n: int, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """(the first ``floor(share * n)`` rows, the rest) by a 0-based time position."""
+    cut = int(share * n)
     return df.filter(F.col(pos_col) < cut), df.filter(F.col(pos_col) >= cut)
 
 
@@ -188,7 +188,7 @@ def calibrated_logistic_model(spark: SparkSession, root: str) -> DataFrame:
     train, test = cutoff_parts(stored_training_rows(spark, root))
     tr, (te,), _, _, _, _ = encode_and_fill(train, [test])
     model = core.fit_calibrated_logistic(tr, HALF_KEYS)
-    out = model.score(te.select(*HALF_KEYS, "label", core.FEATURES_COL), HALF_KEYS, "p_run")
+    out = model.score(te.select(*HALF_KEYS, "label", core.FEATURES_COL), "p_run")
     return with_class(out).select(*HALF_KEYS, "label", "p_run", "predicted_class")
 
 
@@ -199,10 +199,7 @@ def boosted_early_stopping(spark: SparkSession, root: str) -> DataFrame:
     rows = time_positions(stored_training_rows(spark, root)).cache()
     n = rows.count()
     train, test = tail_split(rows, "_pos", n)
-    n_train = n - int(round(0.2 * n))
-    fit_part, valid = tail_split(train, "_pos", n_train)
-    f_tr, (f_va,), *_ = encode_and_fill(fit_part, [valid])
-    rounds, _ = core.early_stopped_boosting(f_tr.cache(), f_va.cache(), 0.03)
+    rounds = rounds_from_tail(train, train.count(), half_fold_prep, step=0.03)
     tr, (te,), *_ = encode_and_fill(train, [test])
     model = core.fit_boosted(tr.cache(), rounds, 0.03)
     return (with_class(scored(model, te, HALF_KEYS)).withColumn("rounds", F.lit(rounds))
@@ -248,14 +245,17 @@ def fold_metrics(name: str, fold: str, n_train: int, n_test: int, s: DataFrame)
     return (name, fold, n_train, n_test, *[m[f] for f in METRIC_FIELDS])
 
 
-def boosted_for_fold(tr: DataFrame, te: DataFrame, keys: Sequence[str], n_train: int,
-                     pos_col: str = "_pos", step: float = 0.05):
-    """Rounds chosen on the last 20% (in time) of the fold's training rows,
-    then refitted on all of them."""
-    fit_part, valid = tail_split(tr, pos_col, n_train)
-    rounds, _ = core.early_stopped_boosting(core.sized(fit_part), core.sized(valid), step)
-    model = core.fit_boosted(tr, rounds, step)
-    return scored(model, te, keys), model, rounds
+def rounds_from_tail(rows: DataFrame, n: int, prep, pos_col: str = "_pos", step: float = 0.05) -> int:
+    """Boosting rounds chosen on the last 20% (in time) of ``rows``.
+
+    ``prep(earlier, later)`` fits the encoding and fill on the earlier rows
+    only, so the labels that judge a round are in none of its features.
+    """
+    earlier, later = prep(*tail_split(rows, pos_col, n))
+    rounds, _ = core.early_stopped_boosting(earlier, later, step)
+    earlier.unpersist()
+    later.unpersist()
+    return rounds
 
 
 def validate(rows: DataFrame, keys: Sequence[str], prep, k: int = 5, pos_col: str = "_pos") -> list[tuple]:
@@ -269,10 +269,10 @@ def validate(rows: DataFrame, keys: Sequence[str], prep, k: int = 5, pos_col: st
             f_tr, f_te = prep(tr, te)
             n_tr, n_te = f_tr.count(), f_te.count()
             cal = core.fit_calibrated_logistic(f_tr, keys)
-            s = cal.score(f_te.select(*keys, "label", core.FEATURES_COL), keys, "p_run")
+            s = cal.score(f_te.select(*keys, "label", core.FEATURES_COL), "p_run")
             a = fold_metrics("calibrated_logistic", str(i), n_tr, n_te, s)
-            s, _, _ = boosted_for_fold(f_tr, f_te, keys, n_tr, pos_col=pos_col)
-            b = fold_metrics("boosted_trees", str(i), n_tr, n_te, s)
+            model = core.fit_boosted(f_tr, rounds_from_tail(tr, n_tr, prep, pos_col), 0.05)
+            b = fold_metrics("boosted_trees", str(i), n_tr, n_te, scored(model, f_te, keys))
             f_tr.unpersist()
             f_te.unpersist()
             return [a, b]
@@ -316,9 +316,9 @@ def fit_and_save_half_model(spark: SparkSession, rows: DataFrame, name: str) ->
     """Final boosted half model on ``rows`` (0-based ``_pos`` time positions):
     rounds chosen on the last 20% of rows, refitted on all, saved with its
     feature names, fill and encoding."""
-    n = rows.count()
+    rounds = rounds_from_tail(rows, rows.count(), half_fold_prep)
     all_rows, _, feats, fill, enc, gm = encode_and_fill(rows, [])
-    _, model, _ = boosted_for_fold(all_rows.cache(), all_rows.limit(0), HALF_KEYS, n)
+    model = core.fit_boosted(all_rows, rounds, 0.05)
     return save_half_model(spark, name, model, feats, fill, enc, gm)
 
 
@@ -392,10 +392,10 @@ def train_full_inning_model(spark: SparkSession, root: str) -> DataFrame:
             f_tr, f_te = full_fold_prep(tr, te)
             n_tr, n_te = f_tr.count(), f_te.count()
             cal = core.fit_calibrated_logistic(f_tr, ["game_pk"])
-            s = cal.score(f_te.select("game_pk", "label", core.FEATURES_COL), ["game_pk"], "p_run")
+            s = cal.score(f_te.select("game_pk", "label", core.FEATURES_COL), "p_run")
             a = fold_metrics("calibrated_logistic", str(i), n_tr, n_te, s)
-            s, _, _ = boosted_for_fold(f_tr, f_te, ["game_pk"], n_tr, pos_col="_gpos")
-            return [a, fold_metrics("boosted_trees", str(i), n_tr, n_te, s)]
+            model = core.fit_boosted(f_tr, rounds_from_tail(tr, n_tr, full_fold_prep, "_gpos"), 0.05)
+            return [a, fold_metrics("boosted_trees", str(i), n_tr, n_te, scored(model, f_te, ["game_pk"]))]
         return task
 
     out = [r for pair in core.in_parallel([run_fold(i, lo, hi) for i, (lo, hi) in
@@ -414,7 +414,7 @@ def fit_and_save_full_model(spark: SparkSession, rows: DataFrame, name: str) ->
     pf = paired_features(feats)
     fill = core.fit_fill(tr, pf)
     tr = core.sized(core.assemble(core.apply_fill(tr, fill), pf))
-    _, model, _ = boosted_for_fold(tr, tr.limit(0), ["game_pk"], n_games, pos_col="_gpos")
+    model = core.fit_boosted(tr, rounds_from_tail(rows, n_games, full_fold_prep, "_gpos"), 0.05)
     return save_half_model(spark, name, model, pf, fill, enc, gm)
 
 
@@ -424,9 +424,9 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importances of the boosted half-inning model fitted on all training
     rows (rounds chosen on the last 20% in time), largest first."""
     rows = time_positions(stored_training_rows(spark, root)).cache()
-    n = rows.count()
+    rounds = rounds_from_tail(rows, rows.count(), half_fold_prep)
     all_rows, _, feats, *_ = encode_and_fill(rows, [])
-    _, model, _ = boosted_for_fold(all_rows.cache(), all_rows.limit(0), HALF_KEYS, n)
+    model = core.fit_boosted(all_rows, rounds, 0.05)
     return importance_frame(spark, model, feats).orderBy(F.desc("importance"), "feature")
 
 
@@ -435,9 +435,9 @@ def model_persistence_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     feature names, fill and encoding, reload and score again."""
     rows = time_positions(stored_training_rows(spark, root)).cache()
     train, test = cutoff_parts(rows)
-    n_train = train.count()
+    rounds = rounds_from_tail(train, train.count(), half_fold_prep)
     tr, (te,), feats, fill, enc, gm = encode_and_fill(train, [test])
-    _, model, _ = boosted_for_fold(tr.cache(), tr.limit(0), HALF_KEYS, n_train)
+    model = core.fit_boosted(tr, rounds, 0.05)
     before = scored(model, te, HALF_KEYS, "p_before")
     path = save_half_model(spark, "persistence_check", model, feats, fill, enc, gm)
     loaded, l_feats, l_fill, l_enc, l_gm = load_half_model_at(spark, path)

@@ -49,7 +49,7 @@ def test_select_rounds_refits_to_limit_only_when_needed():
 
 def test_calibrated_logistic_learns_and_is_monotone(spark, planted):
     model = core.fit_calibrated_logistic(planted, ["game_pk", "half"])
-    scored = model.score(planted, ["game_pk", "half"], "p")
+    scored = model.score(planted, "p")
     from inningcast.operators import metrics as met
     assert met.auc_frame(scored, "label", "p").first().auc > 0.8
     for lr, iso in model.pairs:
@@ -87,3 +87,24 @@ def test_serving_path_reproduces_training_features(spark, small_root):
     assert {r.feature for r in rows} == set(training.BASE_FEATURES)
     assert rows[0].compared > 0
     assert all(r.equal == r.compared for r in rows), [r for r in rows if r.equal != r.compared]
+
+
+def test_rounds_are_judged_on_labels_the_encoding_has_not_seen(spark, monkeypatch):
+    # Made-up rows for the test: labels are noise, three halves per pitcher.
+    from inningcast.operators import metrics as met
+    from inningcast.plans import models, training
+    rnd = random.Random(7)
+    rows = [(i, rnd.randrange(500), int(rnd.random() < 0.4)) for i in range(1500)]
+    df = (spark.createDataFrame(rows, "_pos bigint, pitcher bigint, label int")
+          .withColumns({c: F.lit(1.0) for c in training.BASE_FEATURES}))
+    seen = {}
+
+    def stop_early(earlier, later, step):
+        seen["rows"] = (earlier.count(), later.count())
+        seen["auc"] = met.auc_frame(later, "label", "pitcher_te").first().auc
+        return 3, []
+
+    monkeypatch.setattr(core, "early_stopped_boosting", stop_early)
+    assert models.rounds_from_tail(df, 1500, models.half_fold_prep) == 3
+    assert seen["rows"] == (1200, 300)
+    assert 0.4 < seen["auc"] < 0.6
