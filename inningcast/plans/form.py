@@ -17,7 +17,9 @@ from ..operators import windows as win
 from ..sources.tables import read_table
 from .lines import (BATTER_DAILY_LINES_SQL, FIRST_INNING_HALVES_CTE, PITCHER_GAME_LINES_SQL,
                     first_inning_halves)
+from .prepare import with_season_figures
 
+BATTING_COUNTS = ("hits", "walks", "total_bases", "plate_appearances", "at_bats", "strikeouts")
 PITCHER_COUNTS = ("hits_allowed", "walks", "strikeouts", "batters_faced", "runs_allowed")
 TEAM_COUNTS = ("runs_1st", "hits", "walks", "total_bases", "plate_appearances", "at_bats",
                "strikeouts")
@@ -118,6 +120,12 @@ def team_lagged_offense(lines: DataFrame, long: int = 10, short: int = 7,
     )
 
 
+def team_offense_last(lines: DataFrame, n: int = 7) -> DataFrame:
+    """Mean first-inning batting counts over the club's previous ``n`` games."""
+    cols = {f"{c}_last{n}": win.mean_of(c, -n, -1) for c in BATTING_COUNTS}
+    return team_frame(lines, cols, n).select("team", "game_pk", *cols)
+
+
 def team_lines(spark: SparkSession, root: str) -> DataFrame:
     return op.team_first_inning_lines(first_inning_halves(spark, root))
 
@@ -154,6 +162,25 @@ def team_lagged_offense_job(spark: SparkSession, root: str) -> DataFrame:
     return team_lagged_offense(team_lines(spark, root))
 
 
+def team_offense_last7(spark: SparkSession, root: str) -> DataFrame:
+    """Short-window club offense: six first-inning counts over the previous seven games."""
+    return team_offense_last(team_lines(spark, root), 7)
+
+
+def pitcher_rolling_xera(spark: SparkSession, root: str) -> DataFrame:
+    """Expected ERA per pitcher and game, averaged over the previous five games.
+
+    Each game carries the pitcher's figure of the season before it, so no later
+    result leaks in.  Games without a figure take up a place but don't count.
+    """
+    games = (read_table(spark, root, "pitches").groupBy("game_pk", "pitcher")
+             .agg(F.min("game_date").alias("game_date_start"))
+             .withColumn("season", F.year("game_date_start")))
+    games = with_season_figures(games, read_table(spark, root, "players"), read_table(spark, root, "pitcher_seasons"))
+    return (pitcher_frame(games, {"xera_rolling": win.mean_of("xera_season", -5, -1)}, 5)
+            .select("game_pk", "pitcher", "xera_rolling"))
+
+
 # Reference SQL (DuckDB dialect) for the tests.  Plain per-entity windows
 # give the same answer as the bucketed frames above on any data.
 
@@ -238,3 +265,18 @@ SELECT team, game_pk, runs_last10, runs_last7, obp_team, slg_team,
   (obp_team + slg_team) / 2 AS woba_team
 FROM r
 """
+
+TEAM_OFFENSE_LAST7_SQL = f"""
+WITH {FIRST_INNING_HALVES_CTE}
+SELECT team, game_pk,
+  {_means(BATTING_COUNTS, "_last7", _TW + " ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING")}
+FROM halves
+"""
+
+PITCHER_ROLLING_XERA_SQL = f"""
+WITH g AS (SELECT game_pk, pitcher, min(game_date) AS game_date_start FROM pitches GROUP BY game_pk, pitcher),
+s AS (SELECT DISTINCT ON (idfg, season) * FROM pitcher_seasons),
+x AS (SELECT g.*, s.xera FROM g LEFT JOIN players pl ON pl.key_mlbam = g.pitcher
+  LEFT JOIN s ON s.idfg = pl.key_fangraphs AND s.season = year(g.game_date_start) - 1)
+SELECT game_pk, pitcher, avg(xera) OVER ({_PW} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS xera_rolling FROM x
+"""

@@ -16,7 +16,8 @@ from ..functions import text as tx
 from ..operators import audit
 from ..operators import pitches as op
 from ..sources.tables import PITCHES, read_table
-from .lines import FIRST_INNING_HALVES_CTE, UNIQUE_PITCHES_CTE, first_inning_halves
+from .form import PITCHER_COUNTS, pitcher_frame
+from .lines import FIRST_INNING_HALVES_CTE, PITCHER_GAME_LINES_SQL, UNIQUE_PITCHES_CTE, first_inning_halves
 
 MEASUREMENTS = ("release_speed", "release_spin_rate", "release_extension", "pfx_x", "pfx_z",
                 "plate_x", "plate_z", "launch_speed", "launch_angle")
@@ -145,6 +146,22 @@ def register_name_collisions(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("players") >= 2))
 
 
+def pitcher_form_by_rest_days(spark: SparkSession, root: str) -> DataFrame:
+    """How starting pitchers fare by days of rest since their previous start.
+
+    One row per number of days (null for first starts): how often a half they
+    began saw a run, and the means of their whole-game lines.
+    """
+    pitches = read_table(spark, root, "pitches")
+    begun = op.half_inning_lines(pitches).groupBy("game_pk", "pitcher").agg(F.max("label").alias("scored_on"))
+    starts = begun.join(op.pitcher_game_lines(pitches), ["game_pk", "pitcher"])
+    before = {"previous": lambda w: F.max("game_date_start").over(w.rowsBetween(-1, -1))}
+    return (pitcher_frame(starts, before, 1)
+            .groupBy(F.datediff("game_date_start", "previous").alias("rest_days"))
+            .agg(F.count("*").alias("starts"), F.sum("scored_on").alias("scored_on"), F.avg("scored_on").alias("rate"),
+                 *[F.avg(c).alias(f"mean_{c}") for c in PITCHER_COUNTS]))
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
 FIRST_INNING_RUN_DISTRIBUTION_SQL = f"""
@@ -221,3 +238,15 @@ SELECT column_name, nulls, nulls / total AS null_share FROM (
   {" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM pitches"
                       for c in PITCHES.fieldNames())}), n
 """
+
+PITCHER_FORM_BY_REST_DAYS_SQL = f"""
+WITH {FIRST_INNING_HALVES_CTE},
+g AS ({PITCHER_GAME_LINES_SQL}),
+s AS (SELECT game_pk, pitcher, max(label) AS scored_on FROM halves GROUP BY game_pk, pitcher),
+r AS (SELECT g.*, s.scored_on, (g.game_date_start - lag(g.game_date_start) OVER (
+    PARTITION BY g.pitcher ORDER BY g.game_date_start, g.game_pk))::INTEGER AS rest_days
+  FROM s JOIN g ON g.game_pk = s.game_pk AND g.pitcher = s.pitcher)
+SELECT rest_days, count(*) AS starts, sum(scored_on)::BIGINT AS scored_on, avg(scored_on) AS rate,
+  {", ".join(f"avg({c}) AS mean_{c}" for c in PITCHER_COUNTS)}
+FROM r GROUP BY rest_days
+"""

@@ -24,7 +24,7 @@ from ..operators import windows as win
 from ..sources import store
 from ..sources.tables import read_table
 from .form import PITCHER_COUNTS, pitcher_frame, team_lagged_offense
-from .lines import first_inning_halves
+from .lines import FIRST_INNING_HALVES_CTE, first_inning_halves
 from .prepare import SEASON_FIGURES, with_season_figures
 
 PITCHER_FORM = [f"{c}_last5" for c in PITCHER_COUNTS]
@@ -79,6 +79,29 @@ def stored_training_rows(spark: SparkSession, root: str) -> DataFrame:
     return session.materialise(training_rows(spark, root), "training_halves")
 
 
+KEY_FIGURES = ["era_season", "whip_season", "obp_team", "slg_team", "runs_rolling10_team"]
+
+
+def complete_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Training halves whose five key figures are all known; zero is a value.
+
+    The kept rows are also written as CSV with a header, and the row counts
+    before and after go to the table ``complete_rows_report``.
+    """
+    halves = first_inning_halves(spark, root)
+    offense = (team_lagged_offense(op.team_first_inning_lines(halves))
+               .select("team", "game_pk", "obp_team", "slg_team", F.col("runs_last10").alias("runs_rolling10_team")))
+    rows = halves.withColumn("season", ev.season_of()).join(offense, ["team", "game_pk"], "left")
+    rows = with_season_figures(rows, read_table(spark, root, "players"), read_table(spark, root, "pitcher_seasons"))
+    rows = session.materialise(rows.select("game_pk", "inning_topbot", "label", *KEY_FIGURES), "key_figures")
+    complete = F.expr(" and ".join(f"{c} is not null" for c in KEY_FIGURES))
+    report = rows.agg(F.count("*").alias("rows_before"), F.count_if(complete).alias("rows_after"))
+    store.write_version(report, session.data_table_path(spark, root, "complete_rows_report"))
+    kept = rows.filter(complete)
+    kept.write.option("header", True).csv(session.run_path(spark, "complete_training_rows"))
+    return kept
+
+
 # Serving path -----------------------------------------------------------------
 
 def form_after_games(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -152,3 +175,21 @@ def serving_training_agreement(spark: SparkSession, root: str) -> DataFrame:
     return wide.selectExpr("_n AS compared", f"stack({len(BASE_FEATURES)}, {stack}) AS (feature, equal, max_gap)") \
         .select("feature", F.col("compared").cast("bigint").alias("compared"),
                 F.col("equal").cast("bigint").alias("equal"), "max_gap")
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+COMPLETE_TRAINING_ROWS_SQL = f"""
+WITH {FIRST_INNING_HALVES_CTE},
+t AS (SELECT team, game_pk, avg(runs_1st) OVER w AS runs, sum(hits + walks) OVER w AS reached,
+    sum(total_bases) OVER w AS tb, sum(plate_appearances) OVER w AS pa, sum(at_bats) OVER w AS ab
+  FROM halves WINDOW w AS (PARTITION BY team ORDER BY game_date, game_pk ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)),
+s AS (SELECT DISTINCT ON (idfg, season) * FROM pitcher_seasons),
+q AS (SELECT h.game_pk, h.inning_topbot, h.label, s.era AS era_season, s.whip AS whip_season,
+    t.reached / nullif(t.pa, 0) AS obp_team, t.tb / nullif(t.ab, 0) AS slg_team, t.runs AS runs_rolling10_team
+  FROM halves h JOIN t ON t.team = h.team AND t.game_pk = h.game_pk
+  LEFT JOIN players pl ON pl.key_mlbam = h.pitcher
+  LEFT JOIN s ON s.idfg = pl.key_fangraphs AND s.season = year(h.game_date) - 1)
+SELECT * FROM q WHERE era_season IS NOT NULL AND whip_season IS NOT NULL AND obp_team IS NOT NULL
+  AND slg_team IS NOT NULL AND runs_rolling10_team IS NOT NULL
+"""

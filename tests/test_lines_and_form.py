@@ -2,10 +2,17 @@
 
 import pytest
 
-from inningcast.plans import form, lines
+from inningcast.plans import form, lines, reports, training
 
 from conftest import assert_matches_sql
 
+EVERYWHERE_CASES = [
+    (form.team_offense_last7, form.TEAM_OFFENSE_LAST7_SQL),
+    (form.pitcher_rolling_xera, form.PITCHER_ROLLING_XERA_SQL),
+    (training.complete_training_rows, training.COMPLETE_TRAINING_ROWS_SQL),
+    (reports.pitcher_form_by_rest_days, reports.PITCHER_FORM_BY_REST_DAYS_SQL),
+]
+
 CASES = [
     (lines.pitcher_game_lines, lines.PITCHER_GAME_LINES_SQL),
     (lines.batter_daily_lines, lines.BATTER_DAILY_LINES_SQL),
@@ -18,6 +25,7 @@ CASES = [
     (form.batter_rolling_form_job, form.BATTER_ROLLING_FORM_SQL),
     (form.team_rolling_form_job, form.TEAM_ROLLING_FORM_SQL),
     (form.team_lagged_offense_job, form.TEAM_LAGGED_OFFENSE_SQL),
+    *EVERYWHERE_CASES,
 ]
 
 
@@ -26,7 +34,7 @@ def test_job_matches_sql(spark, root, job, sql):
     assert_matches_sql(job(spark, root), sql, root)
 
 
-ODD_CASES = CASES[:6] + [(form.team_lagged_offense_job, form.TEAM_LAGGED_OFFENSE_SQL)]
+ODD_CASES = CASES[:6] + [(form.team_lagged_offense_job, form.TEAM_LAGGED_OFFENSE_SQL)] + EVERYWHERE_CASES
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
