@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from inningcast.llm.common import merge_components
 from inningcast.llm import (decontamination, html_text, license_scan, passages, quality_model, quality_rules,
                             sentencepiece_sampling, shingle_join, token_counts, url_filter)
 
@@ -198,3 +199,15 @@ def test_empty_tables(empty):
                   license_scan.scan_licenses(empty)[1], quality_rules.rule_ledger(empty), quality_model.score_quality(empty, None),
                   url_filter.judge_urls(empty.select("doc_id", F.col("text").alias("url")), "doc_id")):
         assert frame.count() == 0
+
+
+def test_components_merge_over_later_links(spark):
+    def frame(*pairs):
+        return spark.createDataFrame(list(pairs), "a long, b long")
+
+    parts = merge_components(None, frame((5, 6), (7, 8), (2, 3)))
+    assert merge_components(parts, frame((6, 5), (3, 2))) is parts
+    parts = merge_components(parts, frame((6, 8), (1, 7), (10, 11)))
+    found = {r.node: r.component for r in parts.collect()}
+    assert found == {1: 1, 5: 1, 6: 1, 7: 1, 8: 1, 2: 2, 3: 2, 10: 10, 11: 10}
+    assert parts.count() == len(found)
