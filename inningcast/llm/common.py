@@ -32,19 +32,27 @@ def keep_matching(rows: DataFrame, keys: DataFrame, on: str, broadcast_rows: int
     return rows.join(keys, on, "left_semi")
 
 
+def _points_at_roots(edges: DataFrame) -> bool:
+    """Does every node of the edges (u, v) have either one edge up or only edges down?"""
+    ends = (edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    between = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1")
+    return between.count() == 0
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Components of an undirected graph as (node, component), the smallest node naming it.
 
     Alternates two star steps: first every node hands its smallest neighbour to
     its larger neighbours, then to its smaller ones, until the edges point
     straight at the smallest node.  Work per step is linear in the edges, every
-    step is stored, and nothing but a count and a checksum reaches the driver.
+    step is stored, and nothing but a count reaches the driver.
     Nodes without a link are not returned.
     """
     edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .filter("u <> v").distinct())
-    edges, before = materialise(edges, "components"), None
-    while True:
+    edges = materialise(edges, "components")
+    while not _points_at_roots(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"))
         large = (both.join(low, "u").filter("v > u")
@@ -54,10 +62,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         small = (small.select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
                  .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
         edges = materialise(small, "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
 

@@ -14,7 +14,7 @@ group compares its members with one pivot, the member that most other sets
 share signatures with.  If a and b are similar but share no feature outside a
 pivot that is no larger than either, then both are similar to the pivot.  What
 is left are members that share a feature outside the pivot; they form new,
-smaller groups, which go through the same step with a few more pivots.
+smaller groups, which go through the same step with more pivots.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from inningcast.llm.words import mix, shingle_sets, words
 from inningcast.session import materialise
 
 SPARE = 8
+PIVOT_GROWTH = 16
 
 
 def _fingerprints(sets, n: int) -> np.ndarray:
@@ -263,6 +264,8 @@ def shingle_components(documents: DataFrame, id_column: str = "doc_id", text_col
                                             F.min("n_a").alias("smallest"))
                        .filter("low <> high").select("p", "smallest"))
         left = materialise(far.join(open_pivots, "p"), "left")
+        if left.isEmpty():
+            break
         groups = _groups_outside(left, percent)
 
         # A pivot larger than one of two similar sets can just miss the other; few sets are that close to it.
@@ -271,7 +274,7 @@ def shingle_components(documents: DataFrame, id_column: str = "doc_id", text_col
         missed = (near.alias("a").join(left.alias("b"), F.expr(
             f"a.p = b.p and a.a <> b.a and a.component <> b.component and least(a.n_a, b.n_a) < a.n_p and  {enough.format('a')} and {enough.format('b')}"))
             .select(F.col("a.a").alias("a"), F.col("b.a").alias("p"), F.lit(False).alias("more")))
-        pivots *= 4
+        pivots *= PIVOT_GROWTH
         pairs = materialise(_pairs_with_pivots(groups, parts, pivots).unionByName(missed)
                             .groupBy("a", "p").agg(F.max("more").alias("more")), "pairs")
 
