@@ -1,11 +1,11 @@
-"""Passages that repeat across texts, by collinear chaining of shared seeds.
+"""Passages that repeat across texts, found by shared word runs and aligned word by word.
 
 Every text is sampled into word k-gram seeds: the smallest hash of each run of
 ``window`` k-grams, so that two texts that share ``window + k - 1`` words in a row
 share a seed.  A seed joins the first text that holds it, never all of them.
 Matches of one pair of texts are chained in order with a cost for gaps, using a
-Fenwick tree for the best chain so far.  Chains long enough for a passage are
-aligned word by word and extended over small differences.
+Fenwick tree for the best chain so far.
+From each match both texts are aligned word by word, over changes of a few words.
 """
 
 from __future__ import annotations
@@ -24,22 +24,29 @@ from inningcast.session import materialise
 SEED_WORDS = 6
 WINDOW = 16
 GAP_COST = 0.25
+CHANGED_WORDS = 4
+EQUAL_AGAIN = 3
+CHANGES = sorted(((p, q) for p in range(CHANGED_WORDS + 1) for q in range(CHANGED_WORDS + 1) if p or q),
+                 key=lambda c: (max(c), c[0] != c[1], sum(c)))
+
+
+def _lowest(h: np.ndarray, text: np.ndarray, window: int) -> np.ndarray:
+    """Smallest of each ``window`` hashes in a row; 0 where they reach into the next text."""
+    n = max(0, len(h) - window + 1)
+    low = h[:n].copy()
+    for j in range(1, window):
+        np.minimum(low, h[j:n + j], out=low)
+    return np.where(text[:n] == text[window - 1:], low, 0) if n else low
 
 
 def _seeds(w: Words, size: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, text, word) of the seeds of all texts."""
     h, at = windows(w, size)
-    n = len(h) - window + 1
-    if n <= 0:
-        none = np.zeros(0, dtype=np.int64)
-        return h[:0], none, none
     text = w.text_of[at]
-    low = h[:n].copy()
-    for j in range(1, window):
-        np.minimum(low, h[j:n + j], out=low)
-    low = np.where(text[:n] == text[window - 1:], low, 0)
+    low = _lowest(h, text, window)
+    n = len(low)
     chosen = np.zeros(len(h), dtype=bool)
-    for j in range(window):
+    for j in range(window if n else 0):
         chosen[j:n + j] |= h[j:n + j] == low
     chosen[1:] &= (h[1:] != h[:-1]) | (text[1:] != text[:-1])  # one seed for a word said over and over
     return h[chosen], text[chosen], at[chosen] - w.first[text[chosen]]
@@ -93,38 +100,78 @@ def chains(x: list[int], y: list[int], weight: float, gap_cost: float = GAP_COST
 
 
 def _chain_rows(size: int, window: int, least: int):
+    """Seed matches of the pairs of texts that have a chain long enough for a passage."""
     reach = least - 2 * (window - 1)  # the ends of a passage may lie a window beyond its outer seeds
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for i, match in enumerate(batch.column("matches").to_pylist()):
-                found = chains([m["at"] for m in match], [m["first_at"] for m in match], window)
-                rows.append([{"a": a, "b": b, "c": c + size, "d": d + size} for a, b, c, d in found if c + size - a >= reach])
+            for match in batch.column("matches").to_pylist():
+                x, y = zip(*sorted((m["at"], m["first_at"]) for m in match))
+                long = any(c + size - a >= reach for a, _, c, _ in chains(x, y, window))
+                rows.append([{"a": a, "b": b, "n": size} for a, b in zip(x, y)] if long else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("source"),
-                 pa.array(rows, pa.list_(pa.struct([(n, pa.int32()) for n in "abcd"])))], ["id", "source", "chains"])
+                 pa.array(rows, pa.list_(pa.struct([(n, pa.int32()) for n in "abn"])))], ["id", "source", "matches"])
     return run
 
 
-def _extend(left: np.ndarray, right: np.ndarray, drop: int = 8) -> tuple[int, int]:
-    """Words from the start of both that still align, and how many of them are equal; substitutions cost two."""
-    n = min(len(left), len(right))
-    best = current = end = equal = 0
-    for lo in range(0, n, 256):
-        same = left[lo:min(lo + 256, n)] == right[lo:min(lo + 256, n)]
-        score = np.cumsum(np.where(same, 1, -2)) + current
-        peak = np.maximum.accumulate(np.maximum(score, best))
-        stop = np.flatnonzero(peak - score > drop)
-        score = score[:stop[0]] if len(stop) else score
-        if len(score) and score.max() > best:
-            end, best = lo + int(score.argmax()) + 1, int(score.max())
-        if len(stop):
-            break
-        current = int(score[-1])
-    if end:
-        equal = int((left[:end] == right[:end]).sum())
-    return end, equal
+def _equal_words(left: np.ndarray, right: np.ndarray) -> int:
+    """How many words both start with."""
+    n, done, step = min(len(left), len(right)), 0, 64
+    while done < n:
+        end = min(done + step, n)
+        same = left[done:end] == right[done:end]
+        if not same.all():
+            return done + int(same.argmin())
+        done, step = end, 4 * step
+    return n
+
+
+def _extend(left: np.ndarray, right: np.ndarray, drop: int = 2 * CHANGED_WORDS) -> tuple[int, int, int]:
+    """Words from the start of either that align, and how many of them are equal.
+
+    Up to ``CHANGED_WORDS`` words may differ, be missing or be added before
+    ``EQUAL_AGAIN`` equal ones follow; each costs as much as two equal words earn.
+    """
+    i = j = score = equal = best = 0
+    end = (0, 0, 0)
+    while True:
+        n = _equal_words(left[i:], right[j:])
+        i, j, score, equal = i + n, j + n, score + n, equal + n
+        if score > best:
+            best, end = score, (i, j, equal)
+        a = left[i:i + CHANGED_WORDS + EQUAL_AGAIN].tolist()
+        b = right[j:j + CHANGED_WORDS + EQUAL_AGAIN].tolist()
+        step = next(((p, q) for p, q in CHANGES if len(a) >= p + EQUAL_AGAIN and a[p:p + EQUAL_AGAIN] == b[q:q + EQUAL_AGAIN]), None)
+        if step is None:
+            return end
+        i, j, score = i + step[0], j + step[1], score - 2 * max(step)
+        if best - score > drop:
+            return end
+
+
+def aligned_stretches(mine: np.ndarray, other: np.ndarray, matches: list[tuple[int, int, int]],
+                      least: int) -> list[tuple[int, int, int, int]]:
+    """Stretches of at least ``least`` words that align: (start, end, start in other, equal words).
+
+    ``matches`` are (word, word in other, length) of runs that may be equal.
+    """
+    found, done = [], 0
+    for a, b, n in sorted(matches, key=lambda m: (m[0], -m[2], m[1])):
+        if a + n <= done or mine[a] != other[b]:
+            continue
+        back, other_back, before = _extend(mine[:a][::-1], other[:b][::-1])
+        more, _, after = _extend(mine[a:], other[b:])
+        if back + more >= least:
+            found.append((a - back, a + more, b - other_back, before + after))
+            done = max(done, a + more)
+    longest, end = [], 0
+    for stretch in sorted(found, key=lambda f: (f[0], -f[1], -f[3], f[2])):
+        if stretch[1] > end:
+            longest.append(stretch)
+            end = stretch[1]
+    return longest
 
 
 def _align_rows(least: int):
@@ -136,20 +183,10 @@ def _align_rows(least: int):
             for lo in range(0, len(whole), 200):
                 batch = whole.slice(lo, 200)
                 out = []
-                for i, (mine, other, found) in enumerate(zip(hashes(batch.column("text")), hashes(batch.column("source_text")),
-                                                             batch.column("chains").to_pylist())):
-                    done = 0
-                    for c in sorted(found, key=lambda c: c["a"]):
-                        if c["c"] <= done:
-                            continue
-                        back, _ = _extend(mine[:c["a"]][::-1], other[:c["b"]][::-1])
-                        more, _ = _extend(mine[c["c"]:], other[c["d"]:])
-                        start, end = c["a"] - back, c["c"] + more
-                        source, until = c["b"] - back, c["d"] + more
-                        equal = int(np.isin(mine[start:end], other[source:until]).sum())
-                        if end - start >= least and 2 * equal >= end - start:
-                            out.append((i, start, end, source, equal))
-                            done = end
+                for i, (mine, other, matches) in enumerate(zip(hashes(batch.column("text")), hashes(batch.column("source_text")),
+                                                               batch.column("matches").to_pylist())):
+                    matches = [(m["a"], m["b"], m["n"]) for m in matches]
+                    out += [(i, *stretch) for stretch in aligned_stretches(mine, other, matches, least)]
                 at, *rest = zip(*out) if out else [()] * 5
                 at = pa.array(at, pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -159,35 +196,50 @@ def _align_rows(least: int):
     return run
 
 
+def _first_holders(rows: DataFrame) -> DataFrame:
+    """The first text and word of every hash that more than one text holds."""
+    return (rows.groupBy("h").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
+            .filter("first.id <> last").select("h", F.col("first.id").alias("source"), F.col("first.at").alias("first_at")))
+
+
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = 50,
                       size: int = SEED_WORDS, window: int = WINDOW) -> DataFrame:
     """Passages of at least ``least`` words that an earlier text holds as well, small changes allowed.
 
+    Text that only one of both has, longer than a few words, lies in none.
+
     Columns: id, start_word, end_word, the earlier text's id as source_<id>,
     source_start and n_equal (words that both hold).  The text with the smallest
     id that holds a passage has no row for it.  Words are split at white space,
-    without regard to the case of A to Z.  One word said over and over isn't a
-    passage.  Null and short texts hold nothing;
+    without regard to the case of A to Z.  Null and short texts hold nothing;
     rows with a null id are left out, since no result could name them; rows that
     repeat an id count as one text, of which the first text is compared.
     """
     kind = documents.schema[id_column].dataType.simpleString()
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     seeds = texts.mapInArrow(_seed_rows(size, window), f"h long, id {kind}, at int")
-    first = (seeds.groupBy("h").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
-             .filter("first.id <> last").select("h", F.col("first.id").alias("source"), F.col("first.at").alias("first_at")))
-    first = materialise(first, "shared_seeds")
-    matches = (keep_matching(seeds, first.select("h"), "h").join(first, "h").filter("id <> source")
-               .groupBy("id", "source").agg(F.collect_list(F.struct("at", "first_at")).alias("matches")))
-    found = materialise(matches.mapInArrow(
-        _chain_rows(size, window, least), f"id {kind}, source {kind}, chains array<struct<a: int, b: int, c: int, d: int>>")
-        .filter("size(chains) > 0"), "passage_chains")
-    used = materialise(found.select("id").unionByName(found.select(F.col("source").alias("id"))).distinct(), "passage_texts")
-    text = keep_matching(texts, used, "id").groupBy("id").agg(F.min("text").alias("text"))
-    aligned = (found.join(text, "id")
-               .join(text.select(F.col("id").alias("source"), F.col("text").alias("source_text")), "source")
-               .mapInArrow(_align_rows(least), f"id {kind}, start_word long, end_word long, source {kind}, "
-                                               "source_start long, n_equal long"))
+    first = materialise(_first_holders(seeds), "shared_seeds")
+    held = materialise(keep_matching(seeds, first.select("h"), "h").join(first, "h"), "seed_matches")
+
+    # a passage has two shared seeds at least, the second within its length of the first
+    near = materialise(held.groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("at"))
+                       .filter(F.expr(f"exists(zip_with(slice(at, 2, size(at)), at, (b, a) -> b - a), gap -> gap <= {least})"))
+                       .select("id"), "texts_with_shared_seeds")
+    text = materialise(keep_matching(texts, near.select("id"), "id").groupBy("id").agg(F.min("text").alias("text")),
+                       "passage_texts")
+
+    def align(found: DataFrame, name: str) -> DataFrame:
+        found = materialise(found, f"{name}_matches")
+        return materialise(found.join(text.select("id", "text"), "id")
+                           .join(text.select(F.col("id").alias("source"), F.col("text").alias("source_text")), "source")
+                           .mapInArrow(_align_rows(least), f"id {kind}, start_word long, end_word long, source {kind}, "
+                                                           "source_start long, n_equal long"), f"{name}_passages")
+
+    match_list = "array<struct<a: int, b: int, n: int>>"
+    aligned = align(held.filter("id <> source").groupBy("id", "source")
+                    .agg(F.collect_list(F.struct("at", "first_at")).alias("matches"))
+                    .mapInArrow(_chain_rows(size, window, least), f"id {kind}, source {kind}, matches {match_list}")
+                    .filter("size(matches) > 0"), "seed")
     return aligned.withColumnsRenamed({"id": id_column, "source": f"source_{id_column}"})
 
 

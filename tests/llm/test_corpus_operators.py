@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,30 @@ def test_repeated_passages_and_cuts(spark):
     assert 5 not in left and set(left) == {1, 2, 3, 4, 6, None}
 
 
+def made_up_words(n, seed):
+    rng = random.Random(seed)
+    return ["".join(rng.choice("klmnopqr") for _ in range(6)) for _ in range(n)]
+
+
+def passage_spans(spark, rows):
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = passages.repeated_passages(frame)
+    return frame, found, {(r.doc_id, r.start_word, r.end_word, r.source_doc_id) for r in found.collect()}
+
+
+def test_own_words_between_shared_passages_stay(spark):
+    top, end, own = made_up_words(100, 11), made_up_words(100, 12), made_up_words(150, 13)
+    frame, found, spans = passage_spans(spark, [(1, top + made_up_words(150, 14) + end), (2, top + own + end)])
+    assert spans == {(2, 0, 100, 1), (2, 250, 350, 1)}
+    assert {r.doc_id: r.text for r in passages.cut_passages(frame, found).collect()}[2] == " ".join(own)
+
+
+def test_alignment_over_changed_missing_and_added_words():
+    a = list(range(100))
+    b = a[:20] + [901, 902] + a[20:50] + a[52:70] + [903] + a[71:]
+    assert passages.aligned_stretches(np.array(a), np.array(b), [(30, 32, 6)], 50) == [(0, 100, 0, 97)]
+
+
 def test_chains_keep_order_and_split_at_gaps():
     assert passages.chains([1, 11, 21, 400], [5, 15, 25, 2], 16) == [(1, 5, 21, 25), (400, 2, 400, 2)]
 
