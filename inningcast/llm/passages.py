@@ -5,6 +5,10 @@ Every text is sampled into word k-gram seeds: the smallest hash of each run of
 share a seed.  A seed joins the first text that holds it, never all of them.
 Matches of one pair of texts are chained in order with a cost for gaps, using a
 Fenwick tree for the best chain so far.
+
+The first text that holds a short seed need not hold the passage around it, so
+runs as long as a whole passage, and half as long, are joined to their first
+holder too, where an earlier text may hold them and no passage is found yet.
 From each match both texts are aligned word by word, over changes of a few words.
 """
 
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningcast.llm.common import keep_matching, read_table
-from inningcast.llm.words import Words, windows, words
+from inningcast.llm.words import Words, mix, windows, words
 from inningcast.session import materialise
 
 SEED_WORDS = 6
@@ -26,6 +30,7 @@ WINDOW = 16
 GAP_COST = 0.25
 CHANGED_WORDS = 4
 EQUAL_AGAIN = 3
+RUN_STEP = np.uint64(0x9E3779B97F4A7C15)
 CHANGES = sorted(((p, q) for p in range(CHANGED_WORDS + 1) for q in range(CHANGED_WORDS + 1) if p or q),
                  key=lambda c: (max(c), c[0] != c[1], sum(c)))
 
@@ -99,6 +104,43 @@ def chains(x: list[int], y: list[int], weight: float, gap_cost: float = GAP_COST
     return found
 
 
+def _run_rows(size: int, window: int, lengths: tuple[int, ...], open_only: bool):
+    """Hashes of all runs of the given lengths whose every seed another text holds as well.
+
+    With ``open_only`` just those that an earlier text may hold, since no seed has
+    its first holder here, and that the text's ``spans`` do not cover yet.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in words(batch.column("text")):
+                h, at = windows(w, size)
+                text = w.text_of[at]
+                low = _lowest(h, text, window)
+                edges = np.searchsorted(text[:len(low)], np.arange(w.hi - w.lo + 1))
+                lost, left = low == 0, np.ones(len(w.hashes), dtype=np.int64)
+                for i in range(w.hi - w.lo):
+                    mine = slice(edges[i], edges[i + 1])
+                    lost[mine] |= ~np.isin(low[mine], batch.column("shared")[w.lo + i].values.to_numpy().view(np.uint64))
+                    if open_only:
+                        lost[mine] |= np.isin(low[mine], batch.column("first_here")[w.lo + i].values.to_numpy().view(np.uint64))
+                        for span in batch.column("spans")[w.lo + i].as_py() or ():
+                            left[w.first[i] + span["start_word"]:w.first[i] + span["end_word"]] = 0
+                lost, left = (np.concatenate([[0], np.cumsum(x)]) for x in (lost, left))
+                for length in lengths:
+                    lows = length - size - window + 2
+                    start = at[np.flatnonzero(lost[lows:] == lost[:-lows])] if len(lost) > lows else at[:0]
+                    start = start[left[start + length] > left[start]]
+                    key = np.full(len(start), length, dtype=np.uint64)
+                    for j in range(length):
+                        key = key * RUN_STEP + w.hashes[start + j]
+                    text_of = np.searchsorted(w.first, start, side="right") - 1
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(mix(key).view(np.int64)), batch.column("id").take(pa.array(text_of + w.lo)),
+                         pa.array((start - w.first[text_of]).astype(np.int32)),
+                         pa.array(np.full(len(start), length, dtype=np.int32))], ["h", "id", "at", "n"])
+    return run
+
+
 def _chain_rows(size: int, window: int, least: int):
     """Seed matches of the pairs of texts that have a chain long enough for a passage."""
     reach = least - 2 * (window - 1)  # the ends of a passage may lie a window beyond its outer seeds
@@ -206,7 +248,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                       size: int = SEED_WORDS, window: int = WINDOW) -> DataFrame:
     """Passages of at least ``least`` words that an earlier text holds as well, small changes allowed.
 
-    Text that only one of both has, longer than a few words, lies in none.
+    Every run of ``least`` words that an earlier text holds word for word lies in a
+    passage; text that only one of both has, longer than a few words, lies in none.
 
     Columns: id, start_word, end_word, the earlier text's id as source_<id>,
     source_start and n_equal (words that both hold).  The text with the smallest
@@ -222,11 +265,12 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     held = materialise(keep_matching(seeds, first.select("h"), "h").join(first, "h"), "seed_matches")
 
     # a passage has two shared seeds at least, the second within its length of the first
-    near = materialise(held.groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    near = materialise(held.groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("at"), F.collect_set("h").alias("shared"),
+                                              F.collect_set(F.when(F.col("source") == F.col("id"), F.col("h"))).alias("first_here"))
                        .filter(F.expr(f"exists(zip_with(slice(at, 2, size(at)), at, (b, a) -> b - a), gap -> gap <= {least})"))
-                       .select("id"), "texts_with_shared_seeds")
-    text = materialise(keep_matching(texts, near.select("id"), "id").groupBy("id").agg(F.min("text").alias("text")),
-                       "passage_texts")
+                       .select("id", "shared", "first_here"), "texts_with_shared_seeds")
+    text = materialise(keep_matching(texts, near.select("id"), "id").groupBy("id").agg(F.min("text").alias("text"))
+                       .join(near, "id"), "passage_texts")
 
     def align(found: DataFrame, name: str) -> DataFrame:
         found = materialise(found, f"{name}_matches")
@@ -240,6 +284,16 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                     .agg(F.collect_list(F.struct("at", "first_at")).alias("matches"))
                     .mapInArrow(_chain_rows(size, window, least), f"id {kind}, source {kind}, matches {match_list}")
                     .filter("size(matches) > 0"), "seed")
+
+    lengths = (least, max(least // 2, size + window - 1))
+    runs = f"h long, id {kind}, at int, n int"
+    spans = aligned.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
+    wanted = materialise(text.join(spans, "id", "left").mapInArrow(_run_rows(size, window, lengths, True), runs), "open_runs")
+    keys = materialise(wanted.select("h").distinct(), "open_run_keys")
+    holders = _first_holders(keep_matching(text.mapInArrow(_run_rows(size, window, lengths, False), runs), keys, "h"))
+    more = align(wanted.join(holders, "h").filter("id <> source").groupBy("id", "source")
+                 .agg(F.collect_list(F.struct(F.col("at").alias("a"), F.col("first_at").alias("b"), "n")).alias("matches")), "run")
+    aligned = aligned.unionByName(more).distinct()
     return aligned.withColumnsRenamed({"id": id_column, "source": f"source_{id_column}"})
 
 

@@ -116,6 +116,25 @@ def passage_spans(spark, rows):
     return frame, found, {(r.doc_id, r.start_word, r.end_word, r.source_doc_id) for r in found.collect()}
 
 
+def test_passage_of_pieces_that_earlier_texts_hold(spark):
+    passage = made_up_words(60, 5)
+    rows = [(1, passage[:30] + made_up_words(40, 6)), (2, made_up_words(40, 7) + passage[30:]), (3, passage), (4, passage)]
+    assert passage_spans(spark, rows)[2] == {(4, 0, 60, 3)}
+
+
+def test_every_shared_run_lies_in_a_passage(spark):
+    rng = random.Random(8)
+    lines = [made_up_words(rng.randint(1, 40), 100 + i) for i in range(12)]
+    rows = [(i, [w for _ in range(8) for w in rng.choice(lines)]) for i in range(40)]
+    earlier, want = set(), set()
+    for i, w in rows:
+        held = {tuple(w[k:k + 50]): k for k in range(len(w) - 49)}
+        want |= {(i, k + j) for k in range(len(w) - 49) if tuple(w[k:k + 50]) in earlier for j in range(50)}
+        earlier |= held.keys()
+    got = {(i, k) for i, start, end, _ in passage_spans(spark, rows)[2] for k in range(start, end)}
+    assert len(want) > 500 and want <= got
+
+
 def test_own_words_between_shared_passages_stay(spark):
     top, end, own = made_up_words(100, 11), made_up_words(100, 12), made_up_words(150, 13)
     frame, found, spans = passage_spans(spark, [(1, top + made_up_words(150, 14) + end), (2, top + own + end)])
