@@ -53,7 +53,10 @@ def _seeds(w: Words, size: int, window: int) -> tuple[np.ndarray, np.ndarray, np
     chosen = np.zeros(len(h), dtype=bool)
     for j in range(window if n else 0):
         chosen[j:n + j] |= h[j:n + j] == low
-    chosen[1:] &= (h[1:] != h[:-1]) | (text[1:] != text[:-1])  # one seed for a word said over and over
+    order = np.arange(len(h))
+    new = np.ones(len(h), dtype=bool)
+    new[1:] = (h[1:] != h[:-1]) | (text[1:] != text[:-1])
+    chosen &= (order - np.maximum.accumulate(np.where(new, order, 0))) % window == 0  # few seeds for a word said over and over
     return h[chosen], text[chosen], at[chosen] - w.first[text[chosen]]
 
 
@@ -149,7 +152,11 @@ def _chain_rows(size: int, window: int, least: int):
         for batch in batches:
             rows = []
             for match in batch.column("matches").to_pylist():
-                x, y = zip(*sorted((m["at"], m["first_at"]) for m in match))
+                pairs, first_time = set(), {}
+                for x, y in sorted((m["at"], m["first_at"]) for m in match):
+                    # a seed said again is expected as far on in the other text as in this one
+                    pairs |= {(x, y), (x, y + x - first_time.setdefault(y, x))}
+                x, y = zip(*sorted(pairs))
                 long = any(c + size - a >= reach for a, _, c, _ in chains(x, y, window))
                 rows.append([{"a": a, "b": b, "n": size} for a, b in zip(x, y)] if long else [])
             yield pa.RecordBatch.from_arrays(
@@ -193,21 +200,38 @@ def _extend(left: np.ndarray, right: np.ndarray, drop: int = 2 * CHANGED_WORDS)
             return end
 
 
+def _places(run: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Where ``other`` holds ``run``, in order."""
+    at = np.arange(len(other) - len(run) + 1)
+    for j, word in enumerate(run):
+        at = at[other[at + j] == word]
+    return at
+
+
 def aligned_stretches(mine: np.ndarray, other: np.ndarray, matches: list[tuple[int, int, int]],
                       least: int) -> list[tuple[int, int, int, int]]:
     """Stretches of at least ``least`` words that align: (start, end, start in other, equal words).
 
-    ``matches`` are (word, word in other, length) of runs that may be equal.
+    ``matches`` are (word, word in other, length) of runs that may be equal.  Where
+    the other text says a run again and again, the place is tried as well that
+    leaves just enough repetitions before it.
     """
     found, done = [], 0
     for a, b, n in sorted(matches, key=lambda m: (m[0], -m[2], m[1])):
-        if a + n <= done or mine[a] != other[b]:
+        if a + n <= done:
+            continue
+        places = _places(mine[a:a + SEED_WORDS], other)
+        if not len(places):
             continue
-        back, other_back, before = _extend(mine[:a][::-1], other[:b][::-1])
-        more, _, after = _extend(mine[a:], other[b:])
-        if back + more >= least:
-            found.append((a - back, a + more, b - other_back, before + after))
-            done = max(done, a + more)
+        tries = {b} if b in places else set()
+        near, far = (_extend(mine[:a][::-1], other[:p][::-1])[0] for p in (places[0], places[-1]))
+        tries.add(int(places[min(np.searchsorted(places, places[0] + far - near - CHANGED_WORDS), len(places) - 1)]))
+        for b in tries:
+            back, other_back, before = _extend(mine[:a][::-1], other[:b][::-1])
+            more, _, after = _extend(mine[a:], other[b:])
+            if back + more >= least:
+                found.append((a - back, a + more, b - other_back, before + after))
+                done = max(done, a + more)
     longest, end = [], 0
     for stretch in sorted(found, key=lambda f: (f[0], -f[1], -f[3], f[2])):
         if stretch[1] > end:

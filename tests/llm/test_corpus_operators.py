@@ -148,6 +148,14 @@ def test_alignment_over_changed_missing_and_added_words():
     assert passages.aligned_stretches(np.array(a), np.array(b), [(30, 32, 6)], 50) == [(0, 100, 0, 97)]
 
 
+def test_lines_said_again_and_again(spark):
+    lines = made_up_words(12, 21) * 10
+    changed = [w if i % 24 != 12 else f"other{i}" for i, w in enumerate(lines)]
+    rows = [(1, made_up_words(30, 22) + lines), (2, made_up_words(20, 23) + lines + made_up_words(20, 24)),
+            (3, made_up_words(25, 25) + changed), (4, ["again"] * 90), (5, ["again"] * 70)]
+    assert passage_spans(spark, rows)[2] == {(2, 20, 140, 1), (3, 25, 145, 1), (5, 0, 70, 4)}
+
+
 def test_chains_keep_order_and_split_at_gaps():
     assert passages.chains([1, 11, 21, 400], [5, 15, 25, 2], 16) == [(1, 5, 21, 25), (400, 2, 400, 2)]
 
