@@ -313,21 +313,26 @@ def decode_pieces(rows: DataFrame, model_file: str, pieces_column: str = "pieces
     def run(batches):
         import sentencepiece
         sp = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        for batch in batches:
-            ids = batch.column(pieces_column).to_pylist()
-            texts = [None if x is None else sp.decode(x) for x in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
+        for whole in batches:
+            for lo in range(0, len(whole), 200):
+                batch = whole.slice(lo, 200)
+                ids = batch.column(pieces_column).to_pylist()
+                texts = [None if x is None else sp.decode(x) for x in ids]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
 
     schema = rows.schema.fields
     return rows.mapInArrow(run, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [f"`{text_column}` string"]))
 
 
 def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Two distinct sampled segmentations of every document, with the 32k piece vocabulary."""
+    """Two distinct sampled segmentations of every document, with the 32k piece vocabulary.
+
+    The column text holds what the pieces decode to.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(documents, path)
+    return decode_pieces(sample_segmentations(documents, path), path, text_column="text")
 
 
 def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """Sampled segmentations of the whole documents table."""
+    """Sampled segmentations of the whole documents table, and the texts they decode to."""
     return encode_documents(read_table(spark, root, "documents"))

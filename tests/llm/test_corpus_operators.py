@@ -182,6 +182,12 @@ def test_sampled_segmentations_decode_to_the_text(documents, texts):
     assert len({tuple(r.pieces) for r in decoded if r.doc_id == 3}) == 3
 
 
+def test_encoded_documents_come_with_their_decoded_text(documents, texts):
+    rows = sentencepiece_sampling.encode_documents(documents.filter("doc_id < 30")).collect()
+    want = {i: t for i, t in texts if i is not None and i < 30}
+    assert {r.doc_id: r.text for r in rows} == want and all(r.text == want[r.doc_id] for r in rows)
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "See the MIT License; the MIT-license."), (2, "GNU general public license"), (3, None), (3, "mit and license"),
             (4, "Redistribution and use in source and also binary forms, with or without modification, are permitted provided "
