@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from inningcast.llm.common import read_table
 from inningcast.llm.words import mix
 from inningcast.llm.words import pieces as text_pieces
 
+PIECE_BYTES = 200_000
+
 _SPACE = 0x2581
 _R = np.uint64(0x9E3779B97F4A7C15)
 _R_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
@@ -55,7 +58,8 @@ class Lattice:
         prefixes = sorted({n[:j] for n in names for j in range(1, len(n) + 1)})
         hashes = np.array([self._hash(np.array([ord(c) for c in n])) for n in prefixes], dtype=np.uint64)
         order = np.argsort(hashes)
-        self.hashes = hashes[order]
+        self.hashes = np.append(hashes[order], np.uint64(2 ** 64 - 1))
+        self.buckets = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
         self.ids = np.array([known.get(n, (-1, 0))[0] for n in prefixes], dtype=np.int32)[order]
         self.scores = np.array([known.get(n, (-1, -np.inf))[1] for n in prefixes])[order]
 
@@ -64,65 +68,110 @@ class Lattice:
         powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(points) - 1, _R)]))
         return (_code(points) * powers).sum(dtype=np.uint64)
 
-    def load(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Score every edge of the distinct words at ``starts`` to ``ends``, and the mass behind every node."""
-        n = len(points)
-        powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, _R)]))
-        back = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, _R_INVERSE)]))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_code(points) * powers[:n], dtype=np.uint64)])
+    def _find(self, h: np.ndarray) -> np.ndarray:
+        """Places of hashes in the vocabulary, -1 where there is none."""
+        place = self.buckets[(h >> np.uint64(44)).astype(np.int64)]
+        on = np.flatnonzero(self.hashes[place] < h)
+        while len(on):
+            place[on] += 1
+            on = on[self.hashes[place[on]] < h[on]]
+        return np.where(self.hashes[place] == h, place, -1)
+
+    def load(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Take the words at ``starts`` to ``ends``, equal ones once; returns the first node of each word.
+
+        A node has one edge for each piece that may come next: with its length,
+        the logarithm of its chance (share) and that of all others (rest).
+        """
+        powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(points), _R)]))
+        back = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(points), _R_INVERSE)]))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(_code(points) * powers[:-1], dtype=np.uint64)])
+        _, first, which = np.unique(mix((sums[ends] - sums[starts]) * back[starts]), return_index=True, return_inverse=True)
+        starts, ends = starts[first], ends[first]
         size = ends - starts
-        left = np.repeat(ends, size) - (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(starts, size))
-        node = np.repeat(ends, size) - left
-        edges, found_ids, fits = [], [], np.arange(len(node))
-        for length in range(1, len(node) + 1):
-            fits = fits[left[fits] >= length]
-            at = node[fits]
-            h = (sums[at + length] - sums[at]) * back[at]
-            found = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
-            known = self.hashes[found] == h
-            fits, found = fits[known], found[known]
-            if not len(fits) and length > 1:
+        begins = np.cumsum(size) - size
+        at = np.arange(size.sum()) - np.repeat(begins - starts, size)
+        left = np.repeat(ends, size) - at
+        ways, alone = [], np.ones(len(at), dtype=bool)
+        fits, start, origin, shift, room = np.arange(len(at)), at, sums[at], back[at], left
+        degree = np.zeros(len(at), dtype=np.int32)
+        for n in range(1, len(at) + 1):
+            found = self._find((sums[start + n] - origin) * shift)
+            known = np.flatnonzero(found >= 0)
+            found, on = found[known], known[room[known] > n]
+            whole = np.flatnonzero(self.ids[found] >= 0)
+            fits, longer = fits[known], (fits[on], start[on], origin[on], shift[on], room[on])
+            ways.append((n, fits[whole], self.scores[found[whole]], self.ids[found[whole]]))
+            degree[fits[whole]] += 1
+            if n == 1:
+                alone[fits[whole]] = False
+            fits, start, origin, shift, room = longer
+            if not len(fits):
                 break
-            edges.append(np.full(len(node), -np.inf, dtype=np.float32))
-            found_ids.append(np.full(len(node), -1, dtype=np.int32))
-            edges[-1][fits], found_ids[-1][fits] = self.scores[found], self.ids[found]
-        self.longest = len(edges)
-        edge, self.piece = np.stack(edges), np.stack(found_ids)
-        alone = np.flatnonzero(self.piece[0] < 0)  # characters without a piece are spelled in bytes
-        wide = 1 + (points[node[alone]] > 0x7F) + (points[node[alone]] > 0x7FF) + (points[node[alone]] > 0xFFFF)
-        edge[0, alone] = self.byte_score * wide
-        mass = np.zeros(len(node) + self.longest + 1)
-        order = np.argsort(left, kind="stable")
-        cuts = np.searchsorted(left[order], np.arange(1, (left.max() if len(left) else 0) + 2))
-        for d in range(1, len(cuts)):
-            at = order[cuts[d - 1]:cuts[d]]
-            reach = min(d, self.longest)
-            ways = edge[:reach, at]
-            for j in range(1, min(reach, d - 1) + 1):
-                ways[j - 1] += mass[at + j]
-            top = ways.max(axis=0)
-            ways = np.exp(ways - top)
-            total = ways.sum(axis=0)
-            mass[at] = top + np.log(total)
-            edge[:reach, at] = ways / total
-            edge[reach:, at] = 0
-        self.share = edge.T.copy()  # probability of each edge, given its node
-        self.until = np.cumsum(self.share, axis=1)
-        self.piece = self.piece.T.copy()
-        self.left, self.node, self.points = left, node, points
+        alone = np.flatnonzero(alone)  # characters without a piece are spelled in bytes
+        char = points[at]
+        wide = 1 + (char[alone] > 0x7F) + (char[alone] > 0x7FF) + (char[alone] > 0xFFFF)
+        ways.insert(0, (1, alone, self.byte_score * wide, np.full(len(alone), -1)))
+        degree[alone] += 1
+
+        # Nodes near the end of their word come first, so the mass behind every edge is known in time.
+        owner = np.argsort(np.minimum(left, 0x7FFF).astype(np.int16), kind="stable")
+        if len(left) and left.max() > 0x7FFF:
+            owner = np.argsort(left, kind="stable")
+        degree = degree[owner]
+        opens = np.cumsum(degree) - degree
+        free = np.empty(len(at), dtype=np.int64)
+        free[owner] = opens
+        node = np.repeat(owner, degree)
+        length, score, piece = np.empty(len(node), dtype=np.int32), np.empty(len(node)), np.empty(len(node), dtype=np.int32)
+        for n, nodes, scores, ids in reversed(ways):
+            place = free[nodes]
+            length[place], score[place], piece[place] = n, scores, ids
+            free[nodes] += 1
+        mass = np.zeros(len(at) + 1)
+        cuts = np.searchsorted(left[owner], np.arange(1, left.max() + 2))
+        share = np.empty(len(node))
+        then = np.where(left[node] > length, node + length, -1)
+        for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if lo == hi:
+                continue
+            edges = slice(opens[lo], opens[hi - 1] + degree[hi - 1])
+            behind = score[edges] + mass[then[edges]]
+            heads = opens[lo:hi] - opens[lo]
+            top = np.maximum.reduceat(behind, heads)
+            total = top + np.log(np.add.reduceat(np.exp(behind - np.repeat(top, degree[lo:hi])), heads))
+            mass[owner[lo:hi]] = total
+            share[edges] = behind - np.repeat(total, degree[lo:hi])
+        chance = np.exp(share)
+        likely = chance > 0.5  # one edge of a node at most; the others are added up, as 1 - chance would lose them
+        others = np.repeat(np.add.reduceat(np.where(likely, 0, chance), opens), degree)
+        with np.errstate(divide="ignore"):
+            rest = np.log(np.where(likely, others, 1 - chance))
+        until = np.cumsum(chance)
+        until -= np.repeat(until[opens] - chance[opens], degree)
+
+        self.first = np.empty(len(at), dtype=np.int64)
+        self.first[owner] = opens
+        self.last = self.first.copy()
+        self.last[owner] += degree - 1
+        self.left, self.char, self.node, self.length, self.piece = left, char, node, length, piece
+        self.until, self.share, self.rest = until, share, rest
+        return begins[which]
 
     def sample(self, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A random path from each node to the end of its word: (index in ``at``, edge) in path order.
-
-        An edge is its node's number times ``longest`` plus its length less one.
-        """
+        """A random path from each node to the end of its word: (index in ``at``, edge) in path order."""
         start, state, found, step = np.arange(len(at)), at, [], 0
         while len(start):
-            draw = _uniform(keys[start] + np.uint64(step)) * self.until[state, -1]
-            length = np.minimum((self.until[state] <= draw[:, None]).sum(axis=1), self.longest - 1)
-            found.append((start, state * self.longest + length))
-            more = self.left[state] > length + 1
-            start, state, step = start[more], (state + length + 1)[more], step + 1
+            edge, last = self.first[state], self.last[state]
+            draw = _uniform(keys[start] + np.uint64(step)) * self.until[last]
+            on = np.arange(len(edge))
+            while len(on):
+                on = on[(edge[on] < last[on]) & (self.until[edge[on]] <= draw[on])]
+                edge[on] += 1
+            found.append((start, edge))
+            length = self.length[edge]
+            more = self.left[state] > length
+            start, state, step = start[more], (state + length)[more], step + 1
         if not found:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         start, edges = (np.concatenate(x) for x in zip(*found))
@@ -131,20 +180,19 @@ class Lattice:
 
     def ids_of(self, edges: np.ndarray) -> np.ndarray:
         """Vocabulary ids of a path; characters without a piece become bytes."""
-        ids = self.piece.ravel()[edges]
+        ids = self.piece[edges]
         unknown = np.flatnonzero(ids < 0)
         if not len(unknown):
             return ids
         out, last = [], 0
-        for i in unknown.tolist():
-            raw = chr(self.points[self.node[edges[i] // self.longest]]).encode()
-            out += [ids[last:i], self.bytes[np.frombuffer(raw, dtype=np.uint8)]]
+        for i, char in zip(unknown.tolist(), self.char[self.node[edges[unknown]]].tolist()):
+            out += [ids[last:i], self.bytes[np.frombuffer(chr(char).encode(), dtype=np.uint8)]]
             last = i + 1
         return np.concatenate([*out, ids[last:]])
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
-    return ((mix(mix(keys * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019))) >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53
+    return ((mix(keys * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019)) >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53
 
 
 class _Search:
@@ -159,21 +207,25 @@ class _Search:
     def add(self, edges: np.ndarray, words: np.ndarray, since: int, excluded: list[int]) -> None:
         """Take a pick, and split the paths that agree with it up to step ``since``."""
         lat, turn = self.lattice, len(self.picks)
-        state, chosen = edges // lat.longest, edges % lat.longest
-        each = np.log(lat.share.ravel()[edges])
-        before = np.concatenate([[0.0], np.cumsum(each)])
-        others = lat.share[state[since:]]
-        others[np.arange(len(others)), chosen[since:]] = 0
-        excluded = [*excluded, int(chosen[since])]
-        others[0, excluded] = 0
-        with np.errstate(divide="ignore"):
-            mass = before[since:-1] + np.log(others.sum(axis=1))
+        before = np.concatenate([[0.0], np.cumsum(lat.share[edges])])
+        rest = lat.rest[edges[since:]]
+        excluded = [*excluded, int(edges[since])]
+        rest[0] = self._open(int(lat.node[edges[since]]), excluded)[2]
+        mass = before[since:-1] + rest
         steps = np.arange(since, len(edges), dtype=np.uint64)
         noise = -np.log(-np.log(_uniform(np.uint64(self.key) + steps * np.uint64(64) + np.uint64(turn << 40))))
         value = np.where(np.isfinite(mass), -np.logaddexp(-self.bound, -(np.where(np.isfinite(mass), mass, 0) + noise)), -np.inf)
         self.picks.append((edges, before[-1]))
         self.parts.append([edges, words, since, excluded, value])
 
+    def _open(self, node: int, barred: list[int]) -> tuple[int, np.ndarray, float]:
+        """The edges of a node without the barred ones: (first edge, chances, logarithm of their sum)."""
+        first = int(self.lattice.first[node])
+        chances = np.exp(self.lattice.share[first:self.lattice.last[node] + 1])
+        chances[np.array(barred) - first] = 0
+        total = chances.sum()
+        return first, chances, float(np.log(total)) if total > 0 else -np.inf
+
     def best(self) -> tuple[float, int, int]:
         """Largest value of any part left, with its pick and step."""
         return max((float(p[4].max()), i, int(p[4].argmax()) + p[2]) for i, p in enumerate(self.parts))
@@ -184,28 +236,29 @@ class _Search:
         self.bound = float(value[step - since])
         value[step - since] = -np.inf
         lat = self.lattice
-        node = int(edges[step]) // lat.longest
-        barred = excluded if step == since else [int(edges[step]) % lat.longest]
-        share = lat.share[node].copy()
-        share[barred] = 0
-        until = np.cumsum(share)
+        node = int(lat.node[edges[step]])
+        barred = excluded if step == since else [int(edges[step])]
+        first, chances, _ = self._open(node, barred)
+        until = np.cumsum(chances)
         draw = _uniform(np.array([self.key + 977 * len(self.picks)], dtype=np.uint64))[0] * until[-1]
-        length = int(np.searchsorted(until, draw, side="right"))
+        edge = first + int(np.searchsorted(until, draw, side="right"))
+        length = int(lat.length[edge])
         word = int(words[step])
         rest = self.nodes[word + 1:]
-        if lat.left[node] > length + 1:
-            rest = np.concatenate([[node + length + 1], rest])
+        if lat.left[node] > length:
+            rest = np.concatenate([[node + length], rest])
         else:
             word += 1
-        return np.append(edges[:step], node * lat.longest + length), np.append(words[:step], words[step]), barred, rest, word
+        return np.append(edges[:step], edge), np.append(words[:step], words[step]), barred, rest, word
 
 
 def _segment(model, count: int, seed: int):
+    """Sampled segmentations of the rows (id, text, key)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(model.value)
         for batch in batches:
             keys = mix(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
-            for lo, hi, data, offsets in text_pieces(batch.column("text")):
+            for lo, hi, data, offsets in text_pieces(batch.column("text"), PIECE_BYTES):
                 raw = data.tobytes()
                 texts = [raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 found = _sample_texts(lattice, texts, keys[lo:hi], count)
@@ -236,13 +289,7 @@ def _sample_texts(lattice: Lattice, texts: list[str], keys: np.ndarray, count: i
     opens[edges[:-1][lengths > 0]] = True
     starts = np.flatnonzero(opens)
     ends = np.append(starts[1:], len(points))
-    powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(points), _R)]))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_code(points) * powers[:-1], dtype=np.uint64)])
-    back = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(points), _R_INVERSE)]))
-    _, first, which = np.unique(mix((sums[ends] - sums[starts]) * back[starts]), return_index=True, return_inverse=True)
-    lattice.load(points, starts[first], ends[first])
-    size = (ends - starts)[first]
-    nodes = (np.cumsum(size) - size)[which]
+    nodes = lattice.load(points, starts, ends)
 
     word_edges = np.searchsorted(starts, edges)
     searches = [_Search(lattice, nodes[a:b], int(k) >> 1) for a, b, k in
@@ -285,23 +332,54 @@ def _sample_texts(lattice: Lattice, texts: list[str], keys: np.ndarray, count: i
     return out
 
 
-def sample_segmentations(documents: DataFrame, model_file: str, count: int = 2, seed: int = 0,
+def _decode(model, pieces_column: str, text_column: str):
+    """Add the texts that lists of vocabulary ids stand for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sentencepiece
+        sp = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        ordinary = [not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)) for i in range(sp.get_piece_size())]
+        names = [sp.id_to_piece(i) if ok else None for i, ok in enumerate(ordinary)]
+        parts = [n and (bytes([int(n[3:5], 16)]) if sp.is_byte(i) else n.replace("▁", " ").encode()) for i, n in enumerate(names)]
+
+        def text_of(ids: list[int]) -> str:
+            try:
+                text = b"".join([parts[i] for i in ids]).decode()
+            except (TypeError, IndexError, UnicodeDecodeError):  # special pieces, or bytes that are no characters
+                return sp.decode(ids)
+            return text[1:] if ids and names[ids[0]][0] == "▁" else text
+
+        for whole in batches:
+            for lo in range(0, len(whole), 200):
+                batch = whole.slice(lo, 200)
+                column = batch.column(pieces_column)
+                ids = column.flatten().to_pylist() if column.values.null_count else column.flatten().to_numpy().tolist()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy()).tolist()
+                texts = [text_of(ids[a:b]) for a, b in zip([0, *ends], ends)]
+                texts = [t if there else None for t, there in zip(texts, column.is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
+    return run
+
+
+def sample_segmentations(documents: DataFrame, model_file: str, count: int = 2, seed: int = 0, decoded: bool = False,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Distinct random segmentations of every row's whole text, ``count`` or as many as there are.
 
     Columns: id, sample (1 is drawn first), n_pieces, log_probability,
     log_inclusion (logarithm of the estimated chance to be in the sample) and
-    pieces, the vocabulary ids.  The draw depends on id, text and ``seed``, so
+    pieces, the vocabulary ids; with ``decoded`` also text, what the pieces
+    decode to.  The draw depends on id, text and ``seed``, so
     rows that repeat both get the same.  A null or empty text has one empty
     segmentation.
     """
     with open(model_file, "rb") as f:
         model = documents.sparkSession.sparkContext.broadcast(f.read())
     kind = documents.schema[id_column].dataType.simpleString()
+    segment, decode = _segment(model, count, seed), _decode(model, "pieces", "text")
+    run = (lambda batches: decode(segment(batches))) if decoded else segment
     return (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                              F.xxhash64(id_column, text_column).alias("key"))
-            .mapInArrow(_segment(model, count, seed), f"id {kind}, sample int, n_pieces long, log_probability double, "
-                                                      "log_inclusion double, pieces array<int>")
+            .mapInArrow(run, f"id {kind}, sample int, n_pieces long, log_probability double, log_inclusion double, "
+                             "pieces array<int>" + (", text string" if decoded else ""))
             .withColumnRenamed("id", id_column))
 
 
@@ -309,19 +387,8 @@ def decode_pieces(rows: DataFrame, model_file: str, pieces_column: str = "pieces
     """Add the text that each row's vocabulary ids stand for; null stays null."""
     with open(model_file, "rb") as f:
         model = rows.sparkSession.sparkContext.broadcast(f.read())
-
-    def run(batches):
-        import sentencepiece
-        sp = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        for whole in batches:
-            for lo in range(0, len(whole), 200):
-                batch = whole.slice(lo, 200)
-                ids = batch.column(pieces_column).to_pylist()
-                texts = [None if x is None else sp.decode(x) for x in ids]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
-
     schema = rows.schema.fields
-    return rows.mapInArrow(run, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [f"`{text_column}` string"]))
+    return rows.mapInArrow(_decode(model, pieces_column, text_column), ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [f"`{text_column}` string"]))
 
 
 def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -330,7 +397,7 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     The column text holds what the pieces decode to.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_pieces(sample_segmentations(documents, path), path, text_column="text")
+    return sample_segmentations(documents, path, decoded=True)
 
 
 def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
