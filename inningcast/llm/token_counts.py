@@ -25,6 +25,7 @@ from inningcast.session import materialise
 
 HEAD_ROWS = 1_000_000
 REMEMBERED = 300_000
+PIECE_BYTES = 300_000
 
 # Characters beyond ASCII that the split pattern takes for white space, in UTF-8.
 _WIDE_SPACES = [c.encode() for c in "\x85\xa0     　"] + [
@@ -71,7 +72,7 @@ def _distinct(special: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for w in words(_ordinary(batch.column(0), special)[0], fold=False):
+            for w in words(_ordinary(batch.column(0), special)[0], fold=False, piece_bytes=PIECE_BYTES):
                 _, start, end = _pretokens(w)
                 h, at = np.unique(w.hash_ranges(start, end).view(np.int64), return_index=True)
                 new = np.fromiter((x not in seen for x in h.tolist()), dtype=bool, count=len(h))
@@ -105,7 +106,7 @@ def _document_rows(tokenizer_json: str, special: list[str], head):
         for batch in batches:
             texts, whole = _ordinary(batch.column("text"), special)
             size = pc.fill_null(pc.binary_length(batch.column("text")), 0)
-            for w in words(texts, fold=False):
+            for w in words(texts, fold=False, piece_bytes=PIECE_BYTES):
                 text, start, end = _pretokens(w)
                 h = w.hash_ranges(start, end).view(np.int64)
                 distinct, back, times = np.unique(h, return_inverse=True, return_counts=True)
