@@ -66,6 +66,11 @@ BALLPARKS = _schema(
 
 NAME_OVERRIDES = _schema(("name", _S), ("pitcher", _L))
 
+WEATHER_FORECASTS = _schema(
+    ("forecast_id", _L), ("park_id", _I), ("request_date", _DATE), ("fetched_at", _TS),
+    ("status_code", _I), ("body", _S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "pitches": PITCHES,
     "schedule": SCHEDULE,
@@ -76,6 +81,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "team_aliases": TEAM_ALIASES,
     "ballparks": BALLPARKS,
     "name_overrides": NAME_OVERRIDES,
+    "weather_forecasts": WEATHER_FORECASTS,
 }
 
 # Reference tables of fixed size (thirty clubs, their parks and aliases, a
