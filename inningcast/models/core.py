@@ -37,21 +37,21 @@ MAX_ROUNDS = 500
 PATIENCE = 20
 
 
-ROWS_PER_PARTITION = 200_000
+FIT_PARTITIONS_CONF = "spark.inningcast.fitPartitions"
+FIT_PARTITIONS = 8
 
 
-def sized(df: DataFrame, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cached copy with a partition count sized by the row count.
+def sized(df: DataFrame, keys: Sequence[str] = ("game_pk", "inning_topbot")) -> DataFrame:
+    """Cached copy dealt over a fixed number of partitions by ``keys``, in their order.
 
-    Iterative fits run several Spark jobs per iteration; sizing partitions
-    by rows keeps large inputs spread over the cluster and stops small ones
-    from paying per-task overhead on every round.
+    MLlib samples rows per partition, so fitted trees depend on how rows are dealt.
+    The count is the setting ``spark.inningcast.fitPartitions`` (8 if unset), never a
+    function of the rows: equal rows and settings give equal trees.  Set it to
+    about the cluster's cores for large tables.
     """
-    n = df.count() if rows is None else rows
-    parts = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    out = df.coalesce(parts) if parts < current else df.repartition(parts) if parts > current else df
-    return out.cache()
+    parts = int(df.sparkSession.conf.get(FIT_PARTITIONS_CONF, str(FIT_PARTITIONS)))
+    keys = [k for k in keys if k in df.columns]
+    return df.repartition(parts, *keys).sortWithinPartitions(*keys).cache()
 
 
 # Fills and vectors ------------------------------------------------------------

@@ -35,6 +35,7 @@ def data_tag(root: str, cutoff: dt.date | None = None) -> str:
     return tag + (f"-before-{cutoff.isoformat()}" if cutoff else "")
 METRIC_FIELDS = ["accuracy", "precision", "recall", "f1", "auc", "log_loss"]
 CUTOFF = prepare.TRAIN_CUTOFF
+COMPARED_ROUNDS = 300
 
 
 # Shared preparation ------------------------------------------------------------
@@ -131,36 +132,40 @@ def logistic_baseline_model(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic regression, random forest and boosted trees on one stratified
-    holdout: metrics per model and the AUC winner (first listed on a tie).
-    The winner's holdout predictions and feature importances are written."""
-    train, test = stratified_parts(stored_training_rows(spark, root))
-    tr, (te,), feats, _, _, _ = encode_and_fill(train, [test])
-    tr, te = tr.cache(), te.cache()
-    ztr, zte = standardised(tr, te, feats)
-    n = tr.count()
+def compare_on_holdout(spark: SparkSession, train: DataFrame, test: DataFrame, feats: Sequence[str],
+                       keys: Sequence[str]) -> DataFrame:
+    """Logistic regression, random forest and boosted trees on one holdout: metrics per
+    model, with the AUC winner (first listed on a tie) marked best.  The winner's
+    holdout predictions and feature importances are written."""
+    ztr, zte = standardised(train, test, feats)
+    n = train.count()
     lr, forest, boosted = core.in_parallel([
         lambda: core.fit_logistic(ztr.cache(), n, standardization=False),
-        lambda: core.fit_forest(tr),
-        lambda: core.fit_boosted(tr, 300, 0.05)])
-    fits = [("logistic_regression", lr, zte), ("random_forest", forest, te), ("boosted_trees", boosted, te)]
+        lambda: core.fit_forest(train),
+        lambda: core.fit_boosted(train, COMPARED_ROUNDS, 0.05)])
+    fits = [("logistic_regression", lr, zte), ("random_forest", forest, test), ("boosted_trees", boosted, test)]
     rows, preds = [], {}
-    for i, (name, model, data) in enumerate(fits):
-        s = scored(model, data, HALF_KEYS).cache()
+    for name, model, data in fits:
+        s = scored(model, data, keys).cache()
         preds[name] = (s, model)
         m = met.classification_metrics(s, "label", "p_run").first()
-        rows.append((name, i, m["accuracy"], m["precision"], m["recall"], m["f1"], m["auc"]))
-    best = max(rows, key=lambda r: (r[6] if r[6] is not None else float("-inf"), -r[1]))[0]
-    out = spark.createDataFrame(
-        [(r[0], r[2], r[3], r[4], r[5], r[6], r[0] == best) for r in rows],
-        "model string, accuracy double, precision double, recall double, f1 double, auc double, best boolean")
+        rows.append((name, m["accuracy"], m["precision"], m["recall"], m["f1"], m["auc"]))
+    best = max(rows, key=lambda r: r[5] if r[5] is not None else float("-inf"))[0]
     s, model = preds[best]
     base = session.run_path(spark, "compare_classifiers")
     (with_class(s).select(F.col("label").alias("actual"), F.col("p_run").alias("predicted_proba"),
                           "predicted_class").write.option("header", True).csv(f"{base}/holdout_predictions"))
     importance_frame(spark, model, feats).write.parquet(f"{base}/winner_importances")
-    return out
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in rows],
+        "model string, accuracy double, precision double, recall double, f1 double, auc double, best boolean")
+
+
+def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic regression, random forest and boosted trees on one stratified holdout of halves."""
+    train, test = stratified_parts(stored_training_rows(spark, root))
+    tr, (te,), feats, _, _, _ = encode_and_fill(train, [test])
+    return compare_on_holdout(spark, tr, te, feats, HALF_KEYS)
 
 
 def importance_frame(spark: SparkSession, model, feats: Sequence[str]) -> DataFrame:
