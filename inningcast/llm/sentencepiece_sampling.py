@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from inningcast.llm.common import read_table
 from inningcast.llm.words import mix
 from inningcast.llm.words import pieces as text_pieces
 
-PIECE_BYTES = 200_000
+PIECE_BYTES = 500_000
 
 _SPACE = 0x2581
 _R = np.uint64(0x9E3779B97F4A7C15)
@@ -59,7 +60,7 @@ class Lattice:
         hashes = np.array([self._hash(np.array([ord(c) for c in n])) for n in prefixes], dtype=np.uint64)
         order = np.argsort(hashes)
         self.hashes = np.append(hashes[order], np.uint64(2 ** 64 - 1))
-        self.buckets = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
+        self.buckets = np.searchsorted(self.hashes, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46)).astype(np.int32)
         self.ids = np.array([known.get(n, (-1, 0))[0] for n in prefixes], dtype=np.int32)[order]
         self.scores = np.array([known.get(n, (-1, -np.inf))[1] for n in prefixes])[order]
 
@@ -70,7 +71,7 @@ class Lattice:
 
     def _find(self, h: np.ndarray) -> np.ndarray:
         """Places of hashes in the vocabulary, -1 where there is none."""
-        place = self.buckets[(h >> np.uint64(44)).astype(np.int64)]
+        place = self.buckets[(h >> np.uint64(46)).view(np.int64)]
         on = np.flatnonzero(self.hashes[place] < h)
         while len(on):
             place[on] += 1
@@ -191,6 +192,12 @@ class Lattice:
         return np.concatenate([*out, ids[last:]])
 
 
+@lru_cache(maxsize=1)
+def _lattice(model: bytes) -> Lattice:
+    """One lattice for all tasks of a worker, as hashing the vocabulary takes seconds."""
+    return Lattice(model)
+
+
 def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((mix(keys * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019)) >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53
 
@@ -255,7 +262,7 @@ class _Search:
 def _segment(model, count: int, seed: int):
     """Sampled segmentations of the rows (id, text, key)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model.value)
+        lattice = _lattice(model.value)
         for batch in batches:
             keys = mix(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
             for lo, hi, data, offsets in text_pieces(batch.column("text"), PIECE_BYTES):
@@ -339,22 +346,36 @@ def _decode(model, pieces_column: str, text_column: str):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         ordinary = [not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)) for i in range(sp.get_piece_size())]
         names = [sp.id_to_piece(i) if ok else None for i, ok in enumerate(ordinary)]
-        parts = [n and (bytes([int(n[3:5], 16)]) if sp.is_byte(i) else n.replace("▁", " ").encode()) for i, n in enumerate(names)]
-
-        def text_of(ids: list[int]) -> str:
-            try:
-                text = b"".join([parts[i] for i in ids]).decode()
-            except (TypeError, IndexError, UnicodeDecodeError):  # special pieces, or bytes that are no characters
-                return sp.decode(ids)
-            return text[1:] if ids and names[ids[0]][0] == "▁" else text
+        parts = [bytes([int(n[3:5], 16)]) if n and sp.is_byte(i) else (n or "").replace("▁", " ").encode() for i, n in enumerate(names)]
+        size = np.array([len(p) if ok else -1 for p, ok in zip(parts, ordinary)], dtype=np.int64)
+        begin = np.cumsum(np.maximum(size, 0)) - np.maximum(size, 0)
+        letters = np.frombuffer(b"".join(parts), dtype=np.uint8)
+
+        def texts_of(ids: np.ndarray, cuts: list[int]) -> Iterator[str]:
+            known = np.clip(ids, 0, len(size) - 1)
+            sizes = np.where(known == ids, size[known], -1)
+            special = np.concatenate([[0], np.cumsum(sizes < 0)])[cuts].tolist()
+            sizes = np.maximum(sizes, 0)
+            ends = np.cumsum(sizes)
+            raw = letters[np.arange(sizes.sum()) + np.repeat(begin[known] - ends + sizes, sizes)].tobytes()
+            ends = np.concatenate([[0], ends])[cuts].tolist()
+            for i in range(len(cuts) - 1):
+                a, b = cuts[i:i + 2]
+                try:
+                    if special[i] != special[i + 1]:
+                        raise ValueError("special pieces")
+                    text = raw[ends[i]:ends[i + 1]].decode()
+                except ValueError:  # or bytes that are no characters
+                    yield sp.decode(ids[a:b].tolist())
+                    continue
+                yield text[1:] if a < b and names[ids[a]][0] == "▁" else text
 
         for whole in batches:
             for lo in range(0, len(whole), 200):
                 batch = whole.slice(lo, 200)
                 column = batch.column(pieces_column)
-                ids = column.flatten().to_pylist() if column.values.null_count else column.flatten().to_numpy().tolist()
                 ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy()).tolist()
-                texts = [text_of(ids[a:b]) for a, b in zip([0, *ends], ends)]
+                texts = texts_of(column.flatten().to_numpy(zero_copy_only=False), [0, *ends])
                 texts = [t if there else None for t, there in zip(texts, column.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
     return run
