@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,10 +69,17 @@ def _ordinary(texts: pa.Array, special: list[str]) -> tuple[pa.Array, np.ndarray
     return pc.if_else(pa.array(whole), "", texts), whole
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows, so that copies of their columns stay small."""
+    for batch in batches:
+        for lo in range(0, len(batch), rows):
+            yield batch.slice(lo, rows)
+
+
 def _distinct(special: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in _slices(batches):
             for w in words(_ordinary(batch.column(0), special)[0], fold=False, piece_bytes=PIECE_BYTES):
                 _, start, end = _pretokens(w)
                 h, at = np.unique(w.hash_ranges(start, end).view(np.int64), return_index=True)
@@ -86,11 +94,17 @@ def _distinct(special: list[str]):
     return run
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str):
+    """One tokenizer for all tasks of a worker; each further one would keep about 20 MB for good."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def _encode_counts(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        for batch in batches:
+        tokenizer = _tokenizer(tokenizer_json)
+        for batch in _slices(batches):
             found = tokenizer.encode_batch_fast(batch.column("pretoken").to_pylist(), add_special_tokens=False)
             yield pa.RecordBatch.from_arrays([batch.column("h"), batch.column("tasks"),
                                               pa.array([len(x) for x in found], pa.int32())], ["h", "tasks", "pieces"])
@@ -99,11 +113,10 @@ def _encode_counts(tokenizer_json: str):
 
 def _document_rows(tokenizer_json: str, special: list[str], head):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = _tokenizer(tokenizer_json)
         known, pieces = head.value
         row = first_row_id()
-        for batch in batches:
+        for batch in _slices(batches):
             texts, whole = _ordinary(batch.column("text"), special)
             size = pc.fill_null(pc.binary_length(batch.column("text")), 0)
             for w in words(texts, fold=False, piece_bytes=PIECE_BYTES):
