@@ -30,6 +30,29 @@ def resolve_club(df: DataFrame, name_col: str, aliases: DataFrame, teams: DataFr
             .join(F.broadcast(a), "_key", "left").drop("_key"))
 
 
+def closest_club(name: str | Column, aliases: DataFrame) -> Column:
+    """The club that a typed name most likely means, as a struct (code, match).
+
+    Names are compared trimmed, with single spaces and in lower case, by the fewest
+    characters to insert, delete or replace.  Two changes are allowed, one in names of
+    up to five characters.  match is blank, unknown, ambiguous (the nearest aliases
+    are several clubs'), exact or close; only the last two have a code.  The alias
+    table has a fixed size, so its rows become part of the expression.
+    """
+    name = F.col(name) if isinstance(name, str) else name
+    rows = aliases.select(tx.normalise_name("alias").alias("name"), "code").distinct().collect()
+    known = F.array(*[F.struct(F.lit(r["name"]).alias("name"), F.lit(r["code"]).alias("code")) for r in rows])
+    typed, trimmed = tx.normalise_name(name), tx.blank_to_null(name)
+    away = F.filter(F.transform(known, lambda a: F.struct(F.levenshtein(typed, a.getField("name"), 2).alias("distance"),
+                                                          a.getField("code").alias("code"))),
+                    lambda a: a.distance.between(0, F.when(F.length(trimmed) <= 5, 1).otherwise(2)))
+    nearest = F.array_min(away.getField("distance"))
+    codes = F.array_distinct(F.filter(away, lambda a: a.distance == nearest).getField("code"))
+    match = (F.when(trimmed.isNull(), "blank").when(F.size(away) == 0, "unknown").when(F.size(codes) > 1, "ambiguous")
+             .when(nearest == 0, "exact").otherwise("close"))
+    return F.struct(F.when(match.isin("exact", "close"), F.get(codes, F.lit(0))).alias("code"), match.alias("match"))
+
+
 def register_by_name(players: DataFrame) -> DataFrame:
     """The register reduced to one row per lower-cased (last, first) name,
     keeping the smallest player id."""

@@ -133,10 +133,10 @@ def logistic_baseline_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_on_holdout(spark: SparkSession, train: DataFrame, test: DataFrame, feats: Sequence[str],
-                       keys: Sequence[str]) -> DataFrame:
+                       keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Logistic regression, random forest and boosted trees on one holdout: metrics per
-    model, with the AUC winner (first listed on a tie) marked best.  The winner's
-    holdout predictions and feature importances are written."""
+    model, with the AUC winner (first listed on a tie) marked best, and the winner's
+    holdout scores.  These and the winner's feature importances are also written."""
     ztr, zte = standardised(train, test, feats)
     n = train.count()
     lr, forest, boosted = core.in_parallel([
@@ -158,16 +158,28 @@ def compare_on_holdout(spark: SparkSession, train: DataFrame, test: DataFrame, f
     importance_frame(spark, model, feats).write.parquet(f"{base}/winner_importances")
     return spark.createDataFrame(
         [(*r, r[0] == best) for r in rows],
-        "model string, accuracy double, precision double, recall double, f1 double, auc double, best boolean")
+        "model string, accuracy double, precision double, recall double, f1 double, auc double, best boolean"), s
 
 
-def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic regression, random forest and boosted trees on one stratified holdout of halves."""
+def compare_on_halves(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     train, test = stratified_parts(stored_training_rows(spark, root))
     tr, (te,), feats, _, _, _ = encode_and_fill(train, [test])
     return compare_on_holdout(spark, tr, te, feats, HALF_KEYS)
 
 
+def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic regression, random forest and boosted trees on one stratified holdout of halves."""
+    return compare_on_halves(spark, root)[0]
+
+
+def winning_model_roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """ROC curve of the classifier that wins the comparison, one point per distinct holdout score."""
+    compared, scores = compare_on_halves(spark, root)
+    best = compared.filter("best").first()
+    return met.roc_curve(scores, "label", "p_run").select(
+        F.lit(best["model"]).alias("model"), F.lit(best["auc"]).cast("double").alias("auc"), "threshold", "fpr", "tpr")
+
+
 def importance_frame(spark: SparkSession, model, feats: Sequence[str]) -> DataFrame:
     """Feature importances (trees) or normalised absolute coefficients (logistic)."""
     if hasattr(model, "featureImportances"):

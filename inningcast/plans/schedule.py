@@ -74,6 +74,28 @@ def team_name_resolution(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def watch_list_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Games typed by hand, misspelt club names included, matched to the schedule.
+
+    Each distinct name is compared once.  Names that stay open are also written
+    to the table ``open_club_names``.
+    """
+    entries = read_table(spark, root, "watch_list")
+    names = (entries.select(F.explode(F.array("away_club", "home_club")).alias("name")).distinct()
+             .select("name", resolve.closest_club("name", read_table(spark, root, "team_aliases")).alias("club")))
+    teams = read_table(spark, root, "teams").select(F.col("code").alias("_code"), "team_id")
+    names = session.materialise(names.join(F.broadcast(teams), F.col("club.code") == F.col("_code"), "left").drop("_code"), "club_names")
+    store.write_version(names.filter(F.col("club.match").isin("unknown", "ambiguous")).select("name", "club.match"),
+                        session.data_table_path(spark, root, "open_club_names"))
+    for side in ("away", "home"):
+        of_side = names.select(F.col("name").alias("_name"), F.col("club.code").alias(f"{side}_code"),
+                               F.col("club.match").alias(f"{side}_match"), F.col("team_id").alias(f"{side}_id"))
+        entries = entries.join(of_side, F.col(f"{side}_club").eqNullSafe(F.col("_name")), "left").drop("_name")
+    games = latest_snapshots(read_table(spark, root, "schedule")).select("game_id", "game_date", "away_id", "home_id")
+    return (entries.join(games, ["game_date", "away_id", "home_id"], "left")
+            .select("entry_id", "away_code", "away_match", "home_code", "home_match", "game_id"))
+
+
 def slate_games(schedule: DataFrame, day: dt.date) -> DataFrame:
     """Current games of a date with both probable pitchers announced."""
     cur = clean_snapshot(latest_snapshots(schedule)).filter(F.col("game_date") == F.lit(day))
@@ -325,3 +347,22 @@ j AS (SELECT coalesce(ls.game_id, pp.game_id) AS game_id, ls_away, ls_home, pitc
       FROM ls FULL JOIN pp ON ls.game_id = pp.game_id)
 SELECT * FROM j WHERE issue IS NOT NULL
 """
+
+_CLUB = """
+SELECT name, CASE WHEN trim(coalesce(name, '')) = '' THEN 'blank' WHEN d > 2 OR (d > 1 AND length(trim(name)) <= 5) THEN 'unknown'
+    WHEN codes > 1 THEN 'ambiguous' WHEN d = 0 THEN 'exact' ELSE 'close' END AS match,
+  CASE WHEN match IN ('exact', 'close') THEN code END AS code
+FROM (SELECT n.name, min(d) AS d, count(DISTINCT code) AS codes, min(code) AS code
+  FROM (SELECT n.name, a.code, levenshtein(lower(regexp_replace(trim(coalesce(n.name, '')), '\\s+', ' ', 'g')),
+          lower(regexp_replace(trim(a.alias), '\\s+', ' ', 'g'))) AS d
+        FROM (SELECT DISTINCT unnest([away_club, home_club]) AS name FROM watch_list) n, team_aliases a
+        QUALIFY d = min(d) OVER (PARTITION BY n.name)) n GROUP BY n.name)"""
+
+WATCH_LIST_MATCHING_SQL = f"""
+WITH c AS ({_CLUB}),
+g AS (SELECT * FROM schedule QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1)
+SELECT w.entry_id, a.code AS away_code, a.match AS away_match, h.code AS home_code, h.match AS home_match, g.game_id
+FROM watch_list w JOIN c a ON a.name IS NOT DISTINCT FROM w.away_club JOIN c h ON h.name IS NOT DISTINCT FROM w.home_club
+LEFT JOIN teams ta ON ta.code = a.code LEFT JOIN teams th ON th.code = h.code
+LEFT JOIN g ON g.game_date = w.game_date AND g.away_id = ta.team_id AND g.home_id = th.team_id
+"""

@@ -71,6 +71,8 @@ WEATHER_FORECASTS = _schema(
     ("status_code", _I), ("body", _S),
 )
 
+WATCH_LIST = _schema(("entry_id", _L), ("game_date", _DATE), ("away_club", _S), ("home_club", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "pitches": PITCHES,
     "schedule": SCHEDULE,
@@ -82,6 +84,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ballparks": BALLPARKS,
     "name_overrides": NAME_OVERRIDES,
     "weather_forecasts": WEATHER_FORECASTS,
+    "watch_list": WATCH_LIST,
 }
 
 # Reference tables of fixed size (thirty clubs, their parks and aliases, a

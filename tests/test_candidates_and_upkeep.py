@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from inningcast import session
-from inningcast.plans import candidates, upkeep
+from inningcast.operators import resolve
+from inningcast.plans import candidates, schedule, upkeep
 from inningcast.sources import store
 from inningcast.sources.tables import read_table
 
@@ -17,6 +18,7 @@ CASES = [
     (upkeep.form_refresh_after_landing, upkeep.FORM_REFRESH_AFTER_LANDING_SQL),
     (candidates.lineup_form_by_half, candidates.LINEUP_FORM_BY_HALF_SQL),
     (candidates.slate_game_weather, candidates.SLATE_GAME_WEATHER_SQL),
+    (schedule.watch_list_matching, schedule.WATCH_LIST_MATCHING_SQL),
 ]
 
 
@@ -70,3 +72,12 @@ def test_weather_known_before_the_first_pitch(spark):
     games = spark.createDataFrame([(p, p, at(19, 10)) for p in (1, 2, 3, 4, 5)], "game_id long, park_id int, game_datetime timestamp_ntz")
     got = {r.game_id: r.temperature for r in candidates.game_weather(games, answers).collect()}
     assert got == {1: 13.0, 2: None, 3: None, 4: None, 5: None}
+
+
+def test_club_names_with_slips(spark):
+    """Made-up aliases and names."""
+    aliases = spark.createDataFrame([("North  Foxes", "NFX"), ("foxes", "NFX"), ("Boxes", "BOX"), ("Owls", "OWL")], "alias string, code string")
+    names = spark.createDataFrame([(n,) for n in (" north foxes", "Nrth Foxe", "foxes", "goxes", "Olws", "owl", "Hawks", " ", None)], "name string")
+    got = {r.name: tuple(r.club) for r in names.select("name", resolve.closest_club("name", aliases).alias("club")).collect()}
+    assert got == {" north foxes": ("NFX", "exact"), "Nrth Foxe": ("NFX", "close"), "foxes": ("NFX", "exact"), "goxes": (None, "ambiguous"),
+                   "Olws": (None, "unknown"), "owl": ("OWL", "close"), "Hawks": (None, "unknown"), " ": (None, "blank"), None: (None, "blank")}

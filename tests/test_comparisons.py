@@ -112,3 +112,11 @@ def test_total_forecasts_of_an_unseen_season(spark, root, short_fits):
     assert all(max(r.p_run_top, r.p_run_bot) <= r.p_run_independent <= 1 and 0 <= r.p_run_total <= 1 for r in rows)
     report = store.read_current(spark, session.data_table_path(spark, root, "total_forecast_report")).collect()
     assert {r.forecast for r in report} == {"p_run_independent", "p_run_total"} and all(r.log_loss > 0 for r in report)
+
+
+def test_winner_and_its_curve(spark, root, short_fits):
+    rows = models.winning_model_roc_curve(spark, root).collect()
+    points = sorted((r.fpr, r.tpr) for r in rows)
+    area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(points, points[1:]))
+    assert points[0] == (0, 0) and points[-1] == (1, 1) and area == pytest.approx(rows[0].auc)
+    assert len({r.threshold for r in rows}) == len(rows) and len({(r.model, r.auc) for r in rows}) == 1
