@@ -42,7 +42,8 @@ FIT_PARTITIONS = 8
 
 
 def sized(df: DataFrame, keys: Sequence[str] = ("game_pk", "inning_topbot")) -> DataFrame:
-    """Cached copy dealt over a fixed number of partitions by ``keys``, in their order.
+    """Cached copy dealt over a fixed number of partitions by ``keys``, in their order
+    (by all plain columns, where the rows have none of the keys).
 
     MLlib samples rows per partition, so fitted trees depend on how rows are dealt.
     The count is the setting ``spark.inningcast.fitPartitions`` (8 if unset), never a
@@ -50,7 +51,7 @@ def sized(df: DataFrame, keys: Sequence[str] = ("game_pk", "inning_topbot")) ->
     about the cluster's cores for large tables.
     """
     parts = int(df.sparkSession.conf.get(FIT_PARTITIONS_CONF, str(FIT_PARTITIONS)))
-    keys = [k for k in keys if k in df.columns]
+    keys = [k for k in keys if k in df.columns] or [c for c, kind in df.dtypes if kind != "vector"]
     return df.repartition(parts, *keys).sortWithinPartitions(*keys).cache()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from inningcast import session
 from inningcast.operators import resolve
-from inningcast.plans import candidates, schedule, upkeep
+from inningcast.plans import candidates, payloads, schedule, upkeep
 from inningcast.sources import store
 from inningcast.sources.tables import read_table
 
@@ -19,6 +19,7 @@ CASES = [
     (candidates.lineup_form_by_half, candidates.LINEUP_FORM_BY_HALF_SQL),
     (candidates.slate_game_weather, candidates.SLATE_GAME_WEATHER_SQL),
     (schedule.watch_list_matching, schedule.WATCH_LIST_MATCHING_SQL),
+    (payloads.gamelog_pitch_agreement, payloads.GAMELOG_PITCH_AGREEMENT_SQL),
 ]
 
 
