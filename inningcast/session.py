@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.inningcast.store"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _local_scratch: dict[str, str] = {}
 
@@ -94,6 +95,33 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), "runs", uuid.uuid4().hex, *parts])
 
 
+class RoundTables:
+    """Stored tables of one round of an iterative job, removed together once the next round no longer reads them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = run_path(spark)
+
+    def store(self, df, name: str):
+        return _written(df, f"{self._path.rstrip('/')}/{name}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(df, path: str):
+    """Write and reread ``df``; the shuffle files of the write go at its end, as nothing reads them again."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialise(df, name: str):
     """Write ``df`` under a fresh folder of the store and read it back.
 
@@ -101,10 +129,7 @@ def materialise(df, name: str):
     fits over one table) so that later stages plan and recover from a short
     lineage; the folder lives in the shared store, never on a worker's disk.
     """
-    spark = df.sparkSession
-    path = run_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(df, run_path(df.sparkSession, name))
 
 
 def input_bytes(spark: SparkSession, root: str) -> int:
