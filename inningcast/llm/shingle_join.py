@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from inningcast.llm.common import keep_matching, merge_components, read_table
 from inningcast.llm.words import mix, shingle_sets, words
-from inningcast.session import materialise
+from inningcast.session import RoundTables, materialise
 
 SPARE = 8
 PIVOT_GROWTH = 16
@@ -155,7 +155,7 @@ def _compare(size: int):
     return run
 
 
-def _candidate_groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _candidate_groups(texts: DataFrame, size: int, percent: int, tables: RoundTables) -> DataFrame:
     """Sets that share a signature, as (group, set, members of the group).
 
     A set with no more signatures in groups of three or more than it has spare
@@ -167,7 +167,7 @@ def _candidate_groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     rows = (rows.withColumns({"low": F.expr(f"min(a) over ({group})"), "high": F.expr(f"max(a) over ({group})"),
                               "members": F.expr(f"count(*) over ({group})")})
             .filter("low <> high").select("g", "a", "meta", "members"))
-    rows = materialise(rows, "signature_groups")
+    rows = tables.store(rows, "signature_groups")
     busy = (rows.filter("members > 2").groupBy("a", "meta").count().filter("count > meta % 65536")
             .select("a", "meta"))
     kept = rows.filter("members > 2").join(busy, ["a", "meta"], "left_semi")
@@ -181,20 +181,20 @@ def _with_component(rows: DataFrame, parts: DataFrame | None) -> DataFrame:
             .withColumn("component", F.coalesce("component", "a")))
 
 
-def _pairs_with_pivots(groups: DataFrame, parts: DataFrame | None, pivots: int) -> DataFrame:
+def _pairs_with_pivots(groups: DataFrame, parts: DataFrame | None, pivots: int, tables: RoundTables) -> DataFrame:
     """Each group's members with its pivots, the sets that are in most and largest groups.
 
     Groups within one component are done.  ``more`` marks pairs with the first
     pivot of a group that has members left to compare; other pairs are only
     needed across components.
     """
-    rows = _with_component(materialise(groups, "groups"), parts)
+    rows = _with_component(tables.store(groups, "groups"), parts)
     size = (rows.groupBy("g").agg(F.count("*").alias("members"), F.min("component").alias("low"),
                                   F.max("component").alias("high"))
             .filter("low <> high").select("g", "members"))
     rows = rows.join(size, "g")
     weight = rows.groupBy("a").agg(F.sum("members").alias("weight"))
-    rows = materialise(rows.join(weight, "a"), "weighted_groups")
+    rows = tables.store(rows.join(weight, "a"), "weighted_groups")
     order = Window.partitionBy("g").orderBy(F.desc("weight"), "a")
     first = (rows.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= pivots)
              .select("g", F.col("a").alias("p"), "turn", F.col("component").alias("other"),
@@ -224,13 +224,13 @@ def _groups_outside(compared: DataFrame, percent: int) -> DataFrame:
             .select(F.xxhash64("p", "feature").alias("g"), "a").distinct())
 
 
-def _compared(texts: DataFrame, key_of: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+def _compared(texts: DataFrame, key_of: DataFrame, pairs: DataFrame, size: int, tables: RoundTables) -> DataFrame:
     """Exact overlap of each pair, from the texts of the sets that occur in pairs."""
     sets = pairs.select("a").unionByName(pairs.select(F.col("p").alias("a"))).distinct()
-    sets = materialise(key_of.join(sets, "a", "left_semi"), "pair_sets")
+    sets = tables.store(key_of.join(sets, "a", "left_semi"), "pair_sets")
     found = (keep_matching(texts.select("key", "text"), sets.select("key"), "key")
              .groupBy("key").agg(F.first("text").alias("text")).join(sets, "key").select("a", "text"))
-    found = materialise(found, "pair_texts")
+    found = tables.store(found, "pair_texts")
     return (pairs.join(found.withColumnRenamed("text", "text_a"), "a")
             .join(found.select(F.col("a").alias("p"), F.col("text").alias("text_p")), "p")
             .mapInArrow(_compare(size), "a long, p long, more boolean, n_a long, n_p long, shared long, "
@@ -250,20 +250,22 @@ def shingle_components(documents: DataFrame, id_column: str = "doc_id", text_col
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                              F.xxhash64(text_column).alias("key"))
     described = materialise(texts.mapInArrow(_describe(size), "id long, key long, n_shingles long, fp long"), "sets")
-    groups = _candidate_groups(texts.select("text"), size, percent)
+    tables = RoundTables(documents.sparkSession)
+    groups = _candidate_groups(texts.select("text"), size, percent, tables)
     key_of = described.filter("n_shingles > 0").groupBy(F.col("fp").alias("a")).agg(F.min("key").alias("key"))
     similar = f"100 * shared >= {percent} * (n_a + n_p - shared)"
     parts, pivots = None, 1
-    pairs = materialise(_pairs_with_pivots(groups, parts, pivots), "pairs")
+    pairs = tables.store(_pairs_with_pivots(groups, parts, pivots, tables), "pairs")
     while not pairs.isEmpty():
-        compared = materialise(_compared(texts, key_of, pairs, size).withColumn("linked", F.expr(similar)), "compared")
+        compared = tables.store(_compared(texts, key_of, pairs, size, tables).withColumn("linked", F.expr(similar)),
+                                "compared")
         parts = merge_components(parts, compared.filter("linked").select("a", F.col("p").alias("b")))
 
         far = _with_component(compared.filter("more"), parts)
         open_pivots = (far.groupBy("p").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                             F.min("n_a").alias("smallest"))
                        .filter("low <> high").select("p", "smallest"))
-        left = materialise(far.join(open_pivots, "p"), "left")
+        left = tables.store(far.join(open_pivots, "p"), "left")
         if left.isEmpty():
             break
         groups = _groups_outside(left, percent)
@@ -275,8 +277,11 @@ def shingle_components(documents: DataFrame, id_column: str = "doc_id", text_col
             f"a.p = b.p and a.a <> b.a and a.component <> b.component and least(a.n_a, b.n_a) < a.n_p and  {enough.format('a')} and {enough.format('b')}"))
             .select(F.col("a.a").alias("a"), F.col("b.a").alias("p"), F.lit(False).alias("more")))
         pivots *= PIVOT_GROWTH
-        pairs = materialise(_pairs_with_pivots(groups, parts, pivots).unionByName(missed)
-                            .groupBy("a", "p").agg(F.max("more").alias("more")), "pairs")
+        done, tables = tables, RoundTables(documents.sparkSession)
+        pairs = tables.store(_pairs_with_pivots(groups, parts, pivots, tables).unionByName(missed)
+                             .groupBy("a", "p").agg(F.max("more").alias("more")), "pairs")
+        done.remove()
+    tables.remove()
 
     lowest = described.filter("n_shingles > 0").groupBy(F.col("fp").alias("a")).agg(F.min("id").alias("lowest"))
     lowest = _with_component(lowest, parts)
