@@ -1,9 +1,11 @@
 """Corpus operators against brute force on small rows, odd ones included."""
 
 import collections
+import html
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -236,6 +238,56 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<nav>a</nav>") == ""
 
 
+PROSE = "<p>Long words, here; they go on and on. And more, too.</p>"
+PROSE_TEXT = "Long words, here; they go on and on. And more, too."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div class='has-sidebar'><article>{PROSE}</article></div>", PROSE_TEXT),
+    (f"<article>{PROSE}</article><div class=ad>Buy, now.</div><article><p>Two.</p></article>", f"{PROSE_TEXT}\nTwo."),
+    (f"<article>{PROSE}<p class='related-work'>Seen.</p></article>", f"{PROSE_TEXT}\nSeen."),
+    ("<p title=it's>One, two.</p><p>Three's here.</p>", "One, two.\nThree's here."),
+    ("<div class=ad>Buy, now. Go.</div><article><h1></h1></article>", ""),
+    ("1 < 2 <b>bold", "1 < 2 bold"),
+])
+def test_main_text_keeps_the_article(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_tag_path_ratios_choose_the_content():
+    page = (f"<body><div><div>Home</div><div>Contact</div></div><div><h2>Title</h2><div>{PROSE * 2}</div></div>"
+            "<div>Login</div></body>")
+    assert html_text.main_text(page) == f"Title\n{PROSE_TEXT}\n{PROSE_TEXT}"
+    assert html_text.main_text(page, threshold=0) == f"Home\nContact\nTitle\n{PROSE_TEXT}\n{PROSE_TEXT}\nLogin"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>a", "<p class=\"x", "<b>", "<", "<!--", "<script>", "<div></p>", "<li>a"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
+def test_page_texts_equal_the_articles_they_were_made_of(spark):
+    """Pages made up for this test: known article blocks between menus, adverts and comments."""
+    rng = random.Random(5)
+    say = lambda n: " ".join(rng.choice(["sun", "rain,", "a&b", "wind.", "été", "x<y"]) for _ in range(n))
+    rows, expected = [(-1, None, None), (-2, "u", ""), (-2, "u", "")], {-1: "", -2: ""}
+    for i in range(200):
+        blocks = [say(rng.randint(1, 60)) for _ in range(rng.randint(1, 8))]
+        body = "".join(f"<{t}>{html.escape(b)}{rng.choice(['', f'</{t}>'])}" if t == "p" else f"<{t}>{html.escape(b)}</{t}>"
+                       for b in blocks for t in [rng.choice(["p", "h2", "p", "blockquote"])])
+        rows.append((i, "u", f"<html><head><title>t</title><script>'<p>'</script></head><nav><a href=/>{say(3)}</a></nav>"
+                             f"<div class='ad-slot'>{html.escape(say(30))}</div><article>{body}</article>"
+                             f"<div id=comments><p>{html.escape(say(40))}</p></div><footer>{html.escape(say(9))}</footer></html>"))
+        expected[i] = "\n".join(blocks)
+    pages = spark.createDataFrame([(*row, "extra") for row in rows], "page_id long, url string, html string, text string")
+    found = html_text.extract_text(pages).collect()
+    assert len(found) == len(rows)
+    assert all(r.text == expected[r.page_id] and r.n_chars == len(r.text) for r in found)
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = [("http://WWW.Example.com/en/1", "www.example.com/en/"), ("http://m.example.com/en/1", "example.com/en/"),
             ("https://a.net/es/?q", "net/es/"), ("https://b.com/x#y", "com/"), ("no scheme", None), (None, None)]
