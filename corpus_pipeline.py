@@ -24,9 +24,17 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = shingle_join.shingle_components(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows that share an id but not a text are judged apart; of rows that repeat both, one stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = shingle_join.shingle_components(docs.select(row.alias("row"), "text"), "row").select("row", "component_id")
+    first = (docs.select("doc_id", row.alias("row")).join(groups.distinct(), "row")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+             .select(F.col("first.doc_id").alias("kept_id"), F.col("first.row").alias("kept_row")))
+    kept = docs.join(first, (F.col("doc_id") == F.col("kept_id")) & (row == F.col("kept_row")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
