@@ -225,14 +225,20 @@ def _groups_outside(compared: DataFrame, percent: int) -> DataFrame:
 
 
 def _compared(texts: DataFrame, key_of: DataFrame, pairs: DataFrame, size: int, tables: RoundTables) -> DataFrame:
-    """Exact overlap of each pair, from the texts of the sets that occur in pairs."""
+    """Exact overlap of each pair, from the texts of the sets that occur in pairs.
+
+    Texts are shuffled by their key once, for both sides of the pairs, and from
+    there only to the pivots that they are compared with.
+    """
     sets = pairs.select("a").unionByName(pairs.select(F.col("p").alias("a"))).distinct()
     sets = tables.store(key_of.join(sets, "a", "left_semi"), "pair_sets")
     found = (keep_matching(texts.select("key", "text"), sets.select("key"), "key")
-             .groupBy("key").agg(F.first("text").alias("text")).join(sets, "key").select("a", "text"))
-    found = tables.store(found, "pair_texts")
-    return (pairs.join(found.withColumnRenamed("text", "text_a"), "a")
-            .join(found.select(F.col("a").alias("p"), F.col("text").alias("text_p")), "p")
+             .groupBy("key").agg(F.max("text").alias("text")))
+    keyed = (pairs.join(sets.withColumnRenamed("key", "key_a"), "a")
+             .join(sets.select(F.col("a").alias("p"), F.col("key").alias("key_p")), "p"))
+    return (keyed.join(found.select(F.col("key").alias("key_a"), F.col("text").alias("text_a")), "key_a")
+            .join(found.select(F.col("key").alias("key_p"), F.col("text").alias("text_p")), "key_p")
+            .select("a", "p", "more", "text_a", "text_p")
             .mapInArrow(_compare(size), "a long, p long, more boolean, n_a long, n_p long, shared long, "
                                         "outside array<long>"))
 
