@@ -170,6 +170,32 @@ def test_contained_items(spark):
     assert [(r.doc_id, r.item_id, r.containment) for r in found.collect()] == [(1, 7, 1.0)]
 
 
+def test_contained_items_match_all_pairs(spark):
+    """Made-up texts and items of one to thirty words, compared with every pair."""
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([1, 2, 3, 4, 5, 6, 12, 30])))) for i in range(40)] + [(99, ""), (98, "?!")]
+    docs = []
+    for i in range(120):
+        held = rng.choice(items)[1].split()
+        if len(held) > 8 and rng.random() < 0.5:
+            held[rng.randrange(len(held))] = "other"
+        docs.append((i, ", ".join(rng.choices(vocabulary, k=rng.randrange(12)) + held + rng.choices(vocabulary, k=rng.randrange(12)))))
+
+    def shingles(text, size):
+        w = [x for x in re.split(r"[^a-z0-9]+", text.lower()) if x]
+        return {tuple(w[i:i + size]) for i in range(len(w) - size + 1)}
+
+    want = set()
+    for item, text in items:
+        size = min(5, len(re.findall("[a-z0-9]+", text)))
+        grams = shingles(text, size) if size else set()
+        want |= {(doc, item) for doc, whole in docs if grams and 100 * len(grams & shingles(whole, size)) >= 80 * len(grams)}
+    found = decontamination.find_contained(spark.createDataFrame(docs, "doc_id long, text string"),
+                                           spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(want)
+
+
 def test_sampled_segmentations_decode_to_the_text(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = sentencepiece_sampling.sample_segmentations(documents.filter("doc_id is not null"), path, count=3)
