@@ -73,6 +73,11 @@ WEATHER_FORECASTS = _schema(
 
 WATCH_LIST = _schema(("entry_id", _L), ("game_date", _DATE), ("away_club", _S), ("home_club", _S))
 
+PITCH_LANDINGS = _schema(
+    ("pitch_seq", _L), ("landing_day", _DATE), ("game_pk", _L), ("game_date", _DATE), ("inning", _I),
+    ("inning_topbot", _S), ("pitcher", _L), ("batter", _L), ("events", _S), ("runs", _I),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "pitches": PITCHES,
     "schedule": SCHEDULE,
@@ -85,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "name_overrides": NAME_OVERRIDES,
     "weather_forecasts": WEATHER_FORECASTS,
     "watch_list": WATCH_LIST,
+    "pitch_landings": PITCH_LANDINGS,
 }
 
 # Reference tables of fixed size (thirty clubs, their parks and aliases, a

@@ -16,7 +16,8 @@ import pytest
 from inningcast.session import build_session
 
 TABLES = ("pitches", "schedule", "players", "pitcher_seasons", "api_responses", "teams",
-          "team_aliases", "ballparks", "name_overrides", "weather_forecasts", "watch_list")
+          "team_aliases", "ballparks", "name_overrides", "weather_forecasts", "watch_list",
+          "pitch_landings")
 
 
 def data_root(scale: str = "sf0.01") -> str:
