@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import session
 from ..operators import pitches as op
 from ..operators import windows as win
 from ..sources.tables import read_table
@@ -26,7 +27,8 @@ TEAM_COUNTS = ("runs_1st", "hits", "walks", "total_bases", "plate_appearances",
 
 
 def _pitcher_lines(spark: SparkSession, root: str) -> DataFrame:
-    return op.pitcher_game_lines(read_table(spark, root, "pitches"))
+    """Game lines, stored: frames read their rows twice, and pitches are to be scanned once."""
+    return session.materialise(op.pitcher_game_lines(read_table(spark, root, "pitches")), "pitcher_lines")
 
 
 def pitcher_frame(lines: DataFrame, columns: dict, back: int) -> DataFrame:
@@ -35,8 +37,9 @@ def pitcher_frame(lines: DataFrame, columns: dict, back: int) -> DataFrame:
 
 
 def team_frame(lines: DataFrame, columns: dict, back: int) -> DataFrame:
+    """Frames over a club's games.  Clubs are few and their games many, so rows are numbered by date, not by month."""
     return win.bounded_frame(lines, ["team"], ["game_date", "game_pk"],
-                             win.month_chunk("game_date"), back, columns)
+                             F.unix_date("game_date"), back, columns)
 
 
 def pitcher_rolling_inclusive(lines: DataFrame, n: int = 3) -> DataFrame:
@@ -127,7 +130,7 @@ def team_offense_last(lines: DataFrame, n: int = 7) -> DataFrame:
 
 
 def team_lines(spark: SparkSession, root: str) -> DataFrame:
-    return op.team_first_inning_lines(first_inning_halves(spark, root))
+    return session.materialise(op.team_first_inning_lines(first_inning_halves(spark, root)), "club_lines")
 
 
 # Jobs -----------------------------------------------------------------------
@@ -149,7 +152,8 @@ def pitcher_lagged_rates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def batter_rolling_form_job(spark: SparkSession, root: str) -> DataFrame:
     """Batting form over the current and four previous batting days."""
-    return batter_rolling_form(op.batter_daily_lines(read_table(spark, root, "pitches")))
+    daily = session.materialise(op.batter_daily_lines(read_table(spark, root, "pitches")), "batter_days")
+    return batter_rolling_form(daily)
 
 
 def team_rolling_form_job(spark: SparkSession, root: str) -> DataFrame:
@@ -177,6 +181,7 @@ def pitcher_rolling_xera(spark: SparkSession, root: str) -> DataFrame:
              .agg(F.min("game_date").alias("game_date_start"))
              .withColumn("season", F.year("game_date_start")))
     games = with_season_figures(games, read_table(spark, root, "players"), read_table(spark, root, "pitcher_seasons"))
+    games = session.materialise(games.select("game_pk", "pitcher", "game_date_start", "xera_season"), "pitcher_xera")
     return (pitcher_frame(games, {"xera_rolling": win.mean_of("xera_season", -5, -1)}, 5)
             .select("game_pk", "pitcher", "xera_rolling"))
 

@@ -83,8 +83,8 @@ def baseline_scores(spark: SparkSession, root: str) -> DataFrame:
     """Naive forecast: the batting club's mean label over its previous ten
     first-inning halves; halves with no earlier half are left out."""
     h = first_inning_halves(spark, root).select("game_pk", "inning_topbot", "team", "game_date", "label")
-    s = team_frame(h, {"p": win.mean_of("label", -10, -1)}, 10)
-    return s.filter(F.col("p").isNotNull())
+    s = team_frame(session.materialise(h, "labels"), {"p": win.mean_of("label", -10, -1)}, 10)
+    return session.materialise(s.filter(F.col("p").isNotNull()), "baseline_scores")
 
 
 def baseline_rule_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -247,9 +247,11 @@ def pitcher_latest_form(spark: SparkSession, root: str, day: dt.date = SLATE_DAT
     from .form import PITCHER_COUNTS
     slate = resolved_slate(spark, root, day).filter(F.col("pitcher").isNotNull())
     pitchers = slate.select("pitcher").distinct()
-    lines = (op.pitcher_game_lines(read_table(spark, root, "pitches"))
-             .filter((F.year("game_date_start") == day.year) & (F.col("game_date_start") < F.lit(day)))
-             .join(pitchers, "pitcher", "left_semi"))
+    # A game may be finished on a later date, so pitches are bounded by the season, and games by their start.
+    pitches = (read_table(spark, root, "pitches")
+               .filter(F.col("game_date").between(F.lit(dt.date(day.year, 1, 1)), F.lit(dt.date(day.year, 12, 31))))
+               .join(pitchers, "pitcher", "left_semi"))
+    lines = op.pitcher_game_lines(pitches).filter(F.col("game_date_start") < F.lit(day))
     w = Window.partitionBy("pitcher").orderBy(F.desc("game_date_start"), F.desc("game_pk"))
     last = lines.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= games)
     agg = last.groupBy("pitcher").agg(F.count(F.lit(1)).cast("int").alias("games_used"),

@@ -49,8 +49,8 @@ def _team_offense(team_lines: DataFrame, include_current: bool) -> DataFrame:
 def training_rows(spark: SparkSession, root: str, keep_idfg: bool = False) -> DataFrame:
     """Keys, label and the 21 leak-free base features of every first-inning half
     (and the starter's statistics-site id when ``keep_idfg``)."""
-    halves = first_inning_halves(spark, root)
-    lines = op.pitcher_game_lines(read_table(spark, root, "pitches"))
+    halves = session.materialise(first_inning_halves(spark, root), "halves")
+    lines = session.materialise(op.pitcher_game_lines(read_table(spark, root, "pitches")), "pitcher_lines")
     pform = _pitcher_form(lines, include_current=False).drop("game_date_start")
     toff = _team_offense(op.team_first_inning_lines(halves), include_current=False)
     rows = (halves.select(*KEYS, "label", ev.season_of().alias("season"),
@@ -88,7 +88,7 @@ def complete_training_rows(spark: SparkSession, root: str) -> DataFrame:
     The kept rows are also written as CSV with a header, and the row counts
     before and after go to the table ``complete_rows_report``.
     """
-    halves = first_inning_halves(spark, root)
+    halves = session.materialise(first_inning_halves(spark, root), "halves")
     offense = (team_lagged_offense(op.team_first_inning_lines(halves))
                .select("team", "game_pk", "obp_team", "slg_team", F.col("runs_last10").alias("runs_rolling10_team")))
     rows = halves.withColumn("season", ev.season_of()).join(offense, ["team", "game_pk"], "left")
@@ -104,13 +104,13 @@ def complete_training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # Serving path -----------------------------------------------------------------
 
-def form_after_games(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def form_after_games(spark: SparkSession, root: str, pitchers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(pitcher form, club offense) after each game, current game included:
-    the state a later date sees."""
-    halves = first_inning_halves(spark, root)
-    lines = op.pitcher_game_lines(read_table(spark, root, "pitches"))
+    the state a later date sees.  Only the given ``pitchers`` get their form."""
+    pitches = read_table(spark, root, "pitches").join(pitchers, "pitcher", "left_semi")
+    lines = session.materialise(op.pitcher_game_lines(pitches), "pitcher_lines")
     pform = _pitcher_form(lines, include_current=True)
-    tl = op.team_first_inning_lines(halves)
+    tl = session.materialise(op.team_first_inning_lines(first_inning_halves(spark, root)), "club_lines")
     toff = (_team_offense(tl, include_current=True)
             .join(tl.select("team", "game_pk", "game_date"), ["team", "game_pk"]))
     return pform, toff
@@ -124,7 +124,8 @@ def serving_rows(spark: SparkSession, root: str, slate: DataFrame) -> DataFrame:
     date (as-of joins, one whole row each); season figures from the previous
     season.
     """
-    pform, toff = form_after_games(spark, root)
+    pitchers = session.materialise(slate.select("pitcher").filter(F.col("pitcher").isNotNull()).distinct(), "slate_pitchers")
+    pform, toff = form_after_games(spark, root, pitchers)
     pform = session.materialise(pform, "pitcher_form_after_games")
     toff = session.materialise(toff, "club_form_after_games")
     s = slate.withColumn("season", F.year("game_date")).withColumn("inning", F.lit(1)) \
