@@ -75,7 +75,8 @@ def follow_corrections(landings: DataFrame, base: str, partitions: int | None =
 
     ``base`` is a folder for the checkpoint and the table of updates; a later call
     with the same folder goes on where the last one ended.  ``partitions`` is the
-    number of state partitions (by default the cluster's cores), fixed by the first call.
+    number of state partitions (by default the cluster's cores), fixed by the first call;
+    each costs about a tenth of a second a batch, so small feeds do best with few.
     """
     spark = landings.sparkSession
     half = F.when(F.col("inning") == 1, F.col("inning_topbot")).otherwise("")
@@ -105,10 +106,11 @@ def current_labels(spark: SparkSession, base: str) -> DataFrame:
         "u.first_label", "u.changes")
 
 
-def streaming_label_corrections(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_label_corrections(spark: SparkSession, root: str, files_per_batch: int = 1,
+                                partitions: int | None = None) -> DataFrame:
     """Labels kept right over the daily files in ``pitch_landings.parquet`` under ``root``, and how they changed.
 
     Labels are brought up to date after every ``files_per_batch`` files; the result is the same for any number.
     """
     base = session.table_path(spark, "streams", _tag(root, "label_corrections"))
-    return follow_corrections(landing_stream(spark, root, "pitch_landings", files_per_batch), base)
+    return follow_corrections(landing_stream(spark, root, "pitch_landings", files_per_batch), base, partitions)
