@@ -29,8 +29,9 @@ def _shingled(rows: DataFrame, keep: list[str], sizes: list[int]) -> DataFrame:
                            lambda i: F.xxhash64(*[F.get("w", i + j) for j in range(size)]))
         return F.when(F.size("w") >= size, each).otherwise(F.array().cast("array<bigint>"))
 
+    found = [shingles(size) for size in sizes]
     return (rows.select(*keep, F.split(F.lower("text"), _SEPARATORS).alias("w"))
-            .select(*keep, F.explode(F.concat(*[shingles(size) for size in sizes])).alias("h")))
+            .select(*keep, F.explode(F.concat(*found) if len(found) > 1 else found[0]).alias("h")))
 
 
 def _small(rows: DataFrame) -> DataFrame:
