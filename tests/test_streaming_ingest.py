@@ -1,8 +1,11 @@
 """Streaming and batch landing jobs agree with the batch definitions and
 survive reruns without double counting."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from inningcast import session
 from inningcast.plans import ingest, lines
 from inningcast.streaming import jobs
 
@@ -79,3 +82,31 @@ def test_stream_resumes_over_several_landings(spark, small_root, tmp_path):
     ingested = jobs.streaming_pitch_ingest(spark, str(landing))
     assert ingested.count() == ingested.select("pitch_seq").distinct().count() == \
         src.select("pitch_seq").distinct().count()
+
+
+def test_replayed_batches_count_once_and_files_stay_few(spark, small_root, tmp_path):
+    # Landing layout made up for the test: three files, each with pitches of every month and some repeats.
+    src = spark.read.parquet(f"{small_root}/pitches.parquet")
+    target = str(tmp_path / "pitches.parquet")
+    for i in range(3):
+        part = src.filter(F.col("pitch_seq") % 3 <= i)
+        part.coalesce(1).write.mode("append").parquet(target)
+    expected = {(r.game_pk, r.inning_topbot): (r.runs_scored, r.label)
+                for r in lines.build_half_inning_labels(spark, small_root).collect()}
+
+    def labels():
+        return {(r.game_pk, r.inning_topbot): (r.runs_scored, r.label)
+                for r in jobs.streaming_half_labels(spark, str(tmp_path)).collect()}
+
+    assert labels() == expected
+    # A stop after a batch's output was written, but before the stream noted the batch as done.
+    commits = Path(session.table_path(spark, "streams", jobs._tag(str(tmp_path), "half_label_deltas"), "checkpoint/commits"))
+    for name in ("2", ".2.crc"):
+        (commits / name).unlink(missing_ok=True)
+    src.limit(40).coalesce(1).write.mode("append").parquet(target)
+    assert labels() == expected
+
+    ingested = jobs.streaming_pitch_ingest(spark, str(tmp_path))
+    assert ingested.count() == src.select("pitch_seq").distinct().count()
+    # The months in a batch don't multiply its files.
+    assert len(ingested.inputFiles()) <= 4 * spark.sparkContext.defaultParallelism
