@@ -4,8 +4,10 @@ A pitch counts with its row of the latest landing day.  What was known as of a
 day therefore depends on the landing days alone, never on the order in which
 files arrive.  So the stream keeps, per game, every landed version of its pitches
 (some hundred short rows, whatever the number of games) and works out the game's
-history anew whenever one of its pitches lands.  Both the state and the table of
-updates belong to the stream's checkpoint: a restart neither loses nor repeats a file.
+history anew whenever one of its pitches lands.  A batch may take many files: the
+table of updates still gets a game's labels as they stood after each landing day in it.
+Both the state and the table of updates belong to the stream's checkpoint: a restart
+neither loses nor repeats a file.
 """
 
 from __future__ import annotations
@@ -19,13 +21,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import session
 from ..sources import store
-from .jobs import _tag, landing_stream
+from .jobs import _tag, landing_stream, state_settings
 
 VERSION = ["pitch", "day", "half", "runs"]
 STATE = "pitch array<bigint>, day array<int>, half array<string>, runs array<bigint>, revision bigint"
 UPDATE = ("game_pk bigint, revision bigint, inning_topbot string, runs_scored bigint, label int, first_day int, "
           "first_label int, changes bigint, present boolean")
-SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+HISTORY = ["inning_topbot", "runs_scored", "label", "first_day", "first_label", "changes", "present"]
+FILES_PER_BATCH = 64
 
 
 def half_history(versions: pd.DataFrame) -> pd.DataFrame:
@@ -34,40 +37,63 @@ def half_history(versions: pd.DataFrame) -> pd.DataFrame:
     ``half`` is empty for pitches of later innings.  A half that loses its last
     pitch to a correction is returned with ``present`` false.
     """
-    versions = versions.drop_duplicates(["pitch", "day"]).sort_values(["pitch", "day"], ignore_index=True)
-    replaced = versions.groupby("pitch")[["half", "runs"]].shift()
-    replaced["day"] = versions["day"]
-    replaced = replaced[replaced["half"].notna()]
-    moves = pd.concat([versions[["half", "day", "runs"]].assign(pitches=1),
-                       replaced.assign(runs=-replaced["runs"], pitches=-1)])
-    days = moves[moves["half"] != ""].groupby(["half", "day"])[["runs", "pitches"]].sum()
-    days = days.groupby("half").cumsum().astype("int64").reset_index()
-    last = days.groupby("half").last()
-    known = days[days["pitches"] > 0].copy()
-    known["label"] = (known["runs"] > 0).astype("int64")
-    before = known.groupby("half")["label"].shift()
-    known["changed"] = (before.notna() & (before != known["label"])).astype("int64")
-    first = known.groupby("half").agg(first_day=("day", "first"), first_label=("label", "first"), changes=("changed", "sum"))
-    out = last.join(first, how="inner").reset_index()
-    return pd.DataFrame({
-        "inning_topbot": out["half"], "runs_scored": out["runs"], "label": (out["runs"] > 0).astype("int64"),
-        "first_day": out["first_day"], "first_label": out["first_label"], "changes": out["changes"],
-        "present": out["pitches"] > 0})
+    known: dict[tuple, tuple] = {}
+    for pitch, day, half, runs in zip(*(versions[c].tolist() for c in VERSION)):
+        known.setdefault((pitch, day), (half, runs))
+    return pd.DataFrame(_history(known), columns=HISTORY)
+
+
+def _history(known: dict[tuple, tuple]) -> list[tuple]:
+    """Rows of :func:`half_history`, from (half, runs) by pitch and landing day."""
+    # Runs and pitches that each half gains or loses on each day.
+    moves: dict[tuple, list[int]] = {}
+    last_pitch, last_half, last_runs = None, "", 0
+    for pitch, day in sorted(known):
+        half, runs = known[pitch, day]
+        gains = [(half, runs, 1)] + ([(last_half, -last_runs, -1)] if pitch == last_pitch else [])
+        for name, r, n in gains:
+            if name:
+                move = moves.setdefault((name, day), [0, 0])
+                move[0] += r
+                move[1] += n
+        last_pitch, last_half, last_runs = pitch, half, runs
+    out = []
+    for half in sorted({name for name, _ in moves}):
+        runs = pitches = changes = 0
+        first_day = first_label = label = None
+        for day in sorted(d for name, d in moves if name == half):
+            runs, pitches = runs + moves[half, day][0], pitches + moves[half, day][1]
+            if pitches:
+                before, label = label, int(runs > 0)
+                if before is None:
+                    first_day, first_label = day, label
+                else:
+                    changes += before != label
+        if first_day is not None:
+            out.append((half, runs, int(runs > 0), first_day, first_label, changes, pitches > 0))
+    return out
 
 
 def _follow_game(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    versions = pd.concat([f[VERSION] for f in frames], ignore_index=True)
-    revision = 1
+    known: dict[tuple, tuple] = {}
+    revision = 0
     if state.exists:
-        *kept, last = state.get
-        versions = pd.concat([pd.DataFrame(dict(zip(VERSION, kept))), versions], ignore_index=True)
-        revision = last + 1
-    versions = versions.drop_duplicates(["pitch", "day"])
-    state.update((*(versions[c].tolist() for c in VERSION), revision))
-    history = half_history(versions)
-    history.insert(0, "game_pk", key[0])
-    history.insert(1, "revision", revision)
-    yield history
+        pitches, days, halves, runs, revision = state.get
+        known = dict(zip(zip(pitches, days), zip(halves, runs)))
+    landed: dict[int, list[tuple]] = {}
+    for frame in frames:
+        for pitch, day, half, runs in zip(*(frame[c].tolist() for c in VERSION)):
+            landed.setdefault(day, []).append((pitch, half, runs))
+    updates = []
+    for day in sorted(landed):
+        for pitch, half, runs in landed[day]:
+            known.setdefault((pitch, day), (half, runs))
+        revision += 1
+        updates += [(key[0], revision, *row) for row in _history(known)]
+    state.update(([p for p, _ in known], [d for _, d in known], [h for h, _ in known.values()],
+                  [r for _, r in known.values()], revision))
+    if updates:
+        yield pd.DataFrame(updates, columns=["game_pk", "revision", *HISTORY])
 
 
 def follow_corrections(landings: DataFrame, base: str, partitions: int | None = None) -> DataFrame:
@@ -75,8 +101,7 @@ def follow_corrections(landings: DataFrame, base: str, partitions: int | None =
 
     ``base`` is a folder for the checkpoint and the table of updates; a later call
     with the same folder goes on where the last one ended.  ``partitions`` is the
-    number of state partitions (by default the cluster's cores), fixed by the first call;
-    each costs about a tenth of a second a batch, so small feeds do best with few.
+    number of state partitions (by default the cluster's cores), fixed by the first call.
     """
     spark = landings.sparkSession
     half = F.when(F.col("inning") == 1, F.col("inning_topbot")).otherwise("")
@@ -84,13 +109,9 @@ def follow_corrections(landings: DataFrame, base: str, partitions: int | None =
                                half.alias("half"), F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"))
     updates = versions.groupBy("game_pk").applyInPandasWithState(
         _follow_game, UPDATE, STATE, "append", GroupStateTimeout.NoTimeout)
-    before = spark.conf.get(SHUFFLE_CONF)
-    spark.conf.set(SHUFFLE_CONF, str(partitions or spark.sparkContext.defaultParallelism))
-    try:
+    with state_settings(spark, partitions):
         query = (updates.writeStream.format("parquet").option("path", f"{base}/updates")
                  .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(SHUFFLE_CONF, before)
     query.awaitTermination()
     return current_labels(spark, base)
 
@@ -106,11 +127,12 @@ def current_labels(spark: SparkSession, base: str) -> DataFrame:
         "u.first_label", "u.changes")
 
 
-def streaming_label_corrections(spark: SparkSession, root: str, files_per_batch: int = 1,
+def streaming_label_corrections(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH,
                                 partitions: int | None = None) -> DataFrame:
     """Labels kept right over the daily files in ``pitch_landings.parquet`` under ``root``, and how they changed.
 
-    Labels are brought up to date after every ``files_per_batch`` files; the result is the same for any number.
+    A batch takes up to ``files_per_batch`` files and brings the labels up to date for each landing day in them;
+    the result is the same for any number.
     """
     base = session.table_path(spark, "streams", _tag(root, "label_corrections"))
     return follow_corrections(landing_stream(spark, root, "pitch_landings", files_per_batch), base, partitions)

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
+from inningcast import session
 from inningcast.sources.tables import PITCH_LANDINGS
-from inningcast.streaming import corrections
+from inningcast.streaming import corrections, jobs
 
 
 def made_up_landings(seed: int, games: int = 6, days: int = 6) -> dict[dt.date, list[tuple]]:
@@ -75,3 +77,17 @@ def test_history_of_a_game_for_many_made_up_feeds():
         got = {(1, r.inning_topbot): (r.runs_scored, r.label, dt.date.fromordinal(r.first_day), r.first_label, r.changes)
                for r in got.itertuples() if r.present}
         assert got == recount(files), seed
+
+
+def test_one_batch_of_many_files_keeps_the_labels_after_each(spark, tmp_path):
+    files = made_up_landings(5)
+    for day in files:
+        later_innings = (9_000, day, 9, day, 2, "Top", 1, 2, None, 1)
+        spark.createDataFrame([*files[day], later_innings], PITCH_LANDINGS).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "pitch_landings.parquet"))
+    assert collected(corrections.streaming_label_corrections(spark, str(tmp_path))) == recount(files)
+    base = session.table_path(spark, "streams", jobs._tag(str(tmp_path), "label_corrections"))
+    assert len(list(Path(base, "checkpoint/commits").glob("[0-9]*"))) <= 2
+    updates = spark.read.parquet(f"{base}/updates").groupBy("game_pk").agg({"revision": "max"})
+    landed = {game: len({day for day, rows in files.items() for r in rows if r[2] == game}) for game in range(1, 7)}
+    assert dict(map(tuple, updates.collect())) == landed
