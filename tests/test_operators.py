@@ -235,3 +235,11 @@ def test_size_for_input_scales_partitions(spark, small_root):
         assert int(got["spark.sql.shuffle.partitions"]) >= session.input_bytes(spark, small_root) // 1024
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_tasks_grow_with_the_pitches(spark, monkeypatch):
+    once = spark.range(1000).select(F.col("id").alias("pitch_seq"), F.floor(F.col("id") / 10).alias("game_pk"))
+    monkeypatch.setattr(op, "PITCHES_PER_TASK", 100)
+    unique = op.unique_pitches(once.unionByName(once))
+    assert unique.rdd.getNumPartitions() == 20
+    assert unique.count() == 1000
