@@ -123,11 +123,12 @@ def approx_distinct_batters(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile release speed per pitcher and
-    pitch type, with the exact pitch count.  Quantile summaries merge across
-    tasks, so a hot pitcher is pre-aggregated before the shuffle."""
+    pitch type, with the exact pitch count.  Each season of a pitcher's pitch
+    type is summarised in one task, and only the few summaries are merged."""
     p = op.unique_pitches(read_table(spark, root, "pitches")
-                          .select("pitch_seq", "game_pk", "pitcher", "pitch_type", "release_speed")
-                          .filter(F.col("pitch_type").isNotNull() & F.col("release_speed").isNotNull()))
+                          .select("pitch_seq", "game_year", "pitcher", "pitch_type", "release_speed")
+                          .filter(F.col("pitch_type").isNotNull() & F.col("release_speed").isNotNull()),
+                          cluster=("pitcher", "pitch_type", "game_year"))
     q = F.percentile_approx("release_speed", [0.5, 0.9], 10000)
     return (p.groupBy("pitcher", "pitch_type")
             .agg(F.count(F.lit(1)).alias("pitches"), q.alias("_q"))
