@@ -1,8 +1,8 @@
 """Words and word shingles of whole text columns, with numpy on Arrow buffers.
 
 Texts are cut into words by the class of single ASCII bytes, so the UTF-8
-buffer of an Arrow column can be scanned as it lies.  Work goes in pieces of a
-few megabytes: memory depends on the longest single text, not on the batch.
+buffer of an Arrow column can be scanned as it lies.  Work goes in pieces of half
+a megabyte: memory depends on the longest single text, not on the batch.
 Word and shingle identities are 64-bit hashes.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

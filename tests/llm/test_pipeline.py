@@ -2,7 +2,11 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from inningcast.session import materialise
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -31,3 +35,13 @@ def test_later_documents_lose_repeated_passages(spark):
     kept = corpus_pipeline.cut_repeated_passages(spark, rows_of(spark, [(1, prose(6) + " " + shared), (2, own + " " + shared)]), "")
     texts = {r.doc_id: r for r in kept.collect()}
     assert shared in texts[1].text and texts[2].text.strip() == own and texts[2].n_chars == len(texts[2].text)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    found = materialise(texts.mapInArrow(sizes, "n long, size long"), "batch_sizes").collect()
+    assert sum(r.n for r in found) == 300 and max(r.size for r in found) < 10_000_000
