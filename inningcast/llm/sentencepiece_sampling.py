@@ -29,7 +29,9 @@ from inningcast.llm.common import read_table
 from inningcast.llm.words import mix
 from inningcast.llm.words import pieces as text_pieces
 
-PIECE_BYTES = 500_000
+#: Bytes of text that are sampled at once.  Their lattice takes several hundred times as much
+#: memory, and a Python worker keeps much of it during later tasks.
+PIECE_BYTES = 125_000
 
 _SPACE = 0x2581
 _R = np.uint64(0x9E3779B97F4A7C15)

@@ -6,8 +6,10 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,6 +198,26 @@ def test_contained_items_match_all_pairs(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(want)
 
 
+def test_segmenting_a_batch_takes_little_memory():
+    class Model:
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+            value = f.read()
+
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9))) for _ in range(150)) for _ in range(1000)]
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, pa.array(texts), ids], ["id", "text", "key"])
+    segment = sentencepiece_sampling._segment(Model, 2, 0)
+    list(segment([batch.slice(0, 1)]))
+    tracemalloc.start()
+    try:
+        rows = sum(len(found) for found in segment([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2 * len(texts) and peak < 100e6
+
+
 def test_sampled_segmentations_decode_to_the_text(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = sentencepiece_sampling.sample_segmentations(documents.filter("doc_id is not null"), path, count=3)
